@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # Space, tab, line feed, carriage return and no-break space.
 KEY_SPACE = "[ \\t\\n\\r\\u00a0]"
-# Unicode white space and separators (covers no-break and typographic spaces).
-UNICODE_SPACE = "[\\s\\p{Z}\\u0085\\u001c-\\u001f]"
+# Unicode white space: ASCII controls tab to carriage return, the separators
+# U+001C-U+001F, next line U+0085 and every Unicode space or line separator.
+UNICODE_SPACE = "[\\t\\n\\x0b\\f\\r\\x1c-\\x1f\\x85\\p{Z}]"
 
 
 def _col(c) -> Column:

@@ -61,11 +61,28 @@ def resolve_cursors(cursors: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB spelling of the resolved 'reviews' cursor s, shared by the statements below.
+_CURSOR_SQL = """
+WITH earliest AS (SELECT min(Time) AS t FROM review_source WHERE Time >= 1325376000 AND Time < 1356998400),
+stored AS (
+  SELECT regexp_replace(value, '^[\\t\\n\\x0b\\f\\r\\x1c-\\x1f\\x85\\p{Z}]+|[\\t\\n\\x0b\\f\\r\\x1c-\\x1f\\x85\\p{Z}]+$', '', 'g') AS v, source, value
+  FROM ingest_cursor),
+resolved AS (
+  SELECT source, value AS stored, coalesce(regexp_matches(v, '^[0-9]+$'), false) AS valid,
+         CASE WHEN coalesce(regexp_matches(v, '^[0-9]+$'), false) THEN TRY_CAST(v AS BIGINT) ELSE (SELECT t FROM earliest) END AS start
+  FROM stored),
+cursor AS (SELECT coalesce((SELECT start FROM resolved WHERE source = 'reviews'), (SELECT t FROM earliest)) AS s)
+"""
+
+
 def ingest_cursor_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolve the start position of every stored ingest cursor."""
     return resolve_cursors(read_table(spark, base_dir, "ingest_cursor"), read_table(spark, base_dir, "review_source"))
 
 
+INGEST_CURSOR_RESOLVE_SQL = _CURSOR_SQL + "SELECT source, stored, valid, start FROM resolved"
+
+
 def cursor_start(cursors: DataFrame, source: DataFrame, name: str = REVIEWS_CURSOR) -> int | None:
     """The resolved start of one cursor (absent cursor: earliest 2012 review)."""
     row = resolve_cursors(cursors.where(F.col("source") == name), source).first()
@@ -149,6 +166,13 @@ def reviews_daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out}/landing").select(*LANDED_COLUMNS)
 
 
+REVIEWS_DAILY_INGEST_SQL = _CURSOR_SQL + """
+SELECT r.*, CAST(DATE '1970-01-01' + CAST(floor(s / 86400) AS INTEGER) AS DATE) AS date
+FROM review_source r, cursor
+WHERE Time >= s AND Time < s + 86400 AND Time >= 1325376000 AND Time < 1356998400
+"""
+
+
 def windowed(source: DataFrame, start: int) -> DataFrame:
     """Rows from ``start`` to the end of 2012 with their window start and the
     window's date."""
@@ -185,6 +209,13 @@ def reviews_catch_up_ingest(spark: SparkSession, base_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/landing").select(*LANDED_COLUMNS)
 
 
+REVIEWS_CATCH_UP_INGEST_SQL = _CURSOR_SQL + """
+SELECT r.*, CAST(DATE '1970-01-01' + CAST(floor((s + floor((Time - s) / 86400) * 86400) / 86400) AS INTEGER) AS DATE) AS date
+FROM review_source r, cursor
+WHERE Time >= s AND Time >= 1325376000 AND Time < 1356998400
+"""
+
+
 def ingest_empty_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily windows of 2012 from the stored cursor on that hold no review;
     each would stall an ingest that advances only after landing rows."""
@@ -200,6 +231,14 @@ def ingest_empty_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+INGEST_EMPTY_WINDOWS_SQL = _CURSOR_SQL + """
+SELECT w AS window_start, CAST(DATE '1970-01-01' + CAST(floor(w / 86400) AS INTEGER) AS DATE) AS window_date
+FROM cursor, generate_series(s, 1356998399, 86400) g(w)
+WHERE NOT EXISTS (SELECT 1 FROM review_source WHERE Time >= w AND Time < w + 86400
+                  AND Time >= 1325376000 AND Time < 1356998400)
+"""
+
+
 def reviews_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """2012 source reviews below the stored cursor that were never landed:
     rows a cursor-driven ingest can no longer read, for a backfill."""
@@ -210,3 +249,10 @@ def reviews_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     below = source.where((F.col("Time") >= YEAR_2012_START) & (F.col("Time") < min(start, YEAR_2012_END)))
     landed = read_table(spark, base_dir, "review_landing").select("Id").where(F.col("Id").isNotNull())
     return below.join(landed, "Id", "left_anti").select(*SOURCE_COLUMNS)
+
+
+REVIEWS_LATE_ARRIVALS_SQL = _CURSOR_SQL + """
+SELECT r.* FROM review_source r, cursor
+WHERE Time >= 1325376000 AND Time < least(s, 1356998400)
+  AND Id NOT IN (SELECT Id FROM review_landing WHERE Id IS NOT NULL)
+"""

@@ -146,6 +146,26 @@ def reviews_partition_transform(spark: SparkSession, base_dir: str, out_dir: str
     return spark.read.parquet(out).select(*CLEAN_OUTPUT)
 
 
+# DuckDB spelling of the contract cast and cleaning of landed rows.
+_CLEAN_SQL = """
+WITH cast_rows AS (
+  SELECT Id, ProductId, UserId, ProfileName,
+         TRY_CAST(trunc(HelpfulnessNumerator) AS INTEGER) AS HelpfulnessNumerator,
+         TRY_CAST(trunc(HelpfulnessDenominator) AS INTEGER) AS HelpfulnessDenominator,
+         TRY_CAST(trunc(Score) AS INTEGER) AS Score, Time, Summary, Text, date, landed_at
+  FROM review_landing),
+clean AS (
+  SELECT Id, ProductId, UserId, coalesce(ProfileName, 'Unknown') AS ProfileName,
+         coalesce(HelpfulnessNumerator, 0) AS HelpfulnessNumerator,
+         coalesce(HelpfulnessDenominator, 0) AS HelpfulnessDenominator, Score, Time,
+         coalesce(trim(Summary, ' '), 'No summary provided') AS Summary,
+         coalesce(trim(Text, ' '), 'No text provided') AS Text,
+         round((Score - 1) / 4, 3) AS score_normalized, date, landed_at
+  FROM cast_rows WHERE Score BETWEEN 1 AND 5)
+"""
+REVIEWS_PARTITION_TRANSFORM_SQL = _CLEAN_SQL + "SELECT * FROM clean"
+
+
 def partition_status(spark: SparkSession, landed: DataFrame, groups: list[LandingGroup], out_dir: str) -> DataFrame:
     failures = transform_groups(spark, groups, out_dir)
     failed = spark.createDataFrame([(str(d), e) for d, e in failures], "d string, error string").select(
@@ -180,6 +200,13 @@ def quarantined(landed: DataFrame) -> DataFrame:
     return landed.withColumn("reason", quarantine_reason(score)).where(F.col("reason").isNotNull())
 
 
+REVIEWS_QUARANTINE_SQL = """
+SELECT *, CASE WHEN TRY_CAST(trunc(Score) AS INTEGER) IS NULL THEN 'score_missing' ELSE 'score_out_of_range' END AS reason
+FROM review_landing
+WHERE TRY_CAST(trunc(Score) AS INTEGER) IS NULL OR TRY_CAST(trunc(Score) AS INTEGER) NOT BETWEEN 1 AND 5
+"""
+
+
 def reviews_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed reviews the cleaning step drops, with the reason, written to
     their own table partitioned by date."""
@@ -214,6 +241,12 @@ def reviews_upsert_by_id(spark: SparkSession, base_dir: str, out_dir: str | None
     return read_upserted(spark, table)
 
 
+REVIEWS_UPSERT_BY_ID_SQL = _CLEAN_SQL.replace(
+    "FROM review_landing)",
+    "FROM (SELECT * FROM review_landing WHERE Id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY Id ORDER BY landed_at DESC) = 1))",
+) + "SELECT * FROM clean"
+
+
 def contract_check(landed: DataFrame) -> DataFrame:
     """Per date and contract column: found type, action and values the cast
     turns into null."""
