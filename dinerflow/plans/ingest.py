@@ -203,10 +203,12 @@ def reviews_catch_up_ingest(spark: SparkSession, base_dir: str, out_dir: str | N
     out = out_dir or job_dir(spark, "reviews_catch_up_ingest")
     store = CursorStore(spark, f"{out}/cursor")
     store.seed(read_table(spark, base_dir, "ingest_cursor"))
-    catch_up(spark, read_table(spark, base_dir, "review_source"), store, f"{out}/landing")
+    source = read_table(spark, base_dir, "review_source")
+    catch_up(spark, source, store, f"{out}/landing")
+    schema = source.select(*SOURCE_COLUMNS).schema.add("date", "date")
     if not path_exists(spark, f"{out}/landing"):
-        return spark.createDataFrame([], read_table(spark, base_dir, "review_source").select(*SOURCE_COLUMNS).schema.add("date", "date"))
-    return spark.read.parquet(f"{out}/landing").select(*LANDED_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/landing").select(*LANDED_COLUMNS)
 
 
 REVIEWS_CATCH_UP_INGEST_SQL = _CURSOR_SQL + """

@@ -36,8 +36,8 @@ from dinerflow.operators.reviews import (
     validate,
     valid_score,
 )
-from dinerflow.session import hadoop_fs, job_dir, read_table
-from dinerflow.sinks.files import overwrite_partitions
+from dinerflow.session import hadoop_fs, job_dir, path_exists, read_table
+from dinerflow.sinks.files import overwrite_partitions, read_written
 
 log = logging.getLogger(__name__)
 
@@ -140,10 +140,11 @@ def reviews_partition_transform(spark: SparkSession, base_dir: str, out_dir: str
     """Validate, cast and clean every landed review date and overwrite the
     matching clean date partition."""
     out = out_dir or job_dir(spark, "reviews_partition_transform")
-    failures = transform_groups(spark, table_groups(read_table(spark, base_dir, LANDING)), out)
+    landed = read_table(spark, base_dir, LANDING)
+    failures = transform_groups(spark, table_groups(landed), out)
     for d, err in failures:
         log.error("date %s failed: %s", d, err)
-    return spark.read.parquet(out).select(*CLEAN_OUTPUT)
+    return read_written(spark, out, clean_reviews(validate(landed)).select(*CLEAN_OUTPUT)).select(*CLEAN_OUTPUT)
 
 
 # DuckDB spelling of the contract cast and cleaning of landed rows.
@@ -172,7 +173,8 @@ def partition_status(spark: SparkSession, landed: DataFrame, groups: list[Landin
         F.col("d").cast("date").alias("date"), "error"
     )
     rows_in = landed.groupBy("date").agg(F.count(F.lit(1)).alias("rows_in"))
-    rows_out = spark.read.parquet(out_dir).groupBy("date").agg(F.count(F.lit(1)).alias("rows_out"))
+    written = spark.read.schema("date date").parquet(out_dir) if path_exists(spark, out_dir) else spark.createDataFrame([], "date date")
+    rows_out = written.groupBy("date").agg(F.count(F.lit(1)).alias("rows_out"))
     return (
         rows_in.join(rows_out, "date", "left")
         .join(F.broadcast(failed), "date", "left")
@@ -213,8 +215,9 @@ def reviews_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or job_dir(spark, "reviews_quarantine")
     landed = read_table(spark, base_dir, LANDING)
     cols = landed.columns
-    quarantined(landed).write.mode("overwrite").partitionBy("date").parquet(out)
-    return spark.read.parquet(out).select(*cols, "reason")
+    rows = quarantined(landed)
+    rows.write.mode("overwrite").partitionBy("date").parquet(out)
+    return read_written(spark, out, rows).select(*cols, "reason")
 
 
 def _versions(landed: DataFrame) -> DataFrame:

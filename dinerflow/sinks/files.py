@@ -48,6 +48,12 @@ def overwrite_partitions(df: DataFrame, path: str, by: str, emptied=()) -> None:
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back what was written from ``like``, with its schema, so that a
+    partitioned output without rows (no data files) reads as empty."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def append_partitions(df: DataFrame, path: str, by: str) -> None:
     df.write.mode("append").partitionBy(by).parquet(path)
 
