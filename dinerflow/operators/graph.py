@@ -7,8 +7,8 @@ the node id, so a node of very high degree (a popular product) is handled by
 map-side partial aggregation and adaptive skew-join splitting, never as one
 collected group.  The edge set shrinks to one star per component, centred on
 its smallest node; it converges in O(log^2 n) rounds.  Every round's edges are
-checkpointed, so the lineage stays short and a lost executor recomputes only
-one round.
+written to the shared checkpoint folder, so the lineage stays short and a lost
+executor recomputes only one round.
 """
 
 from __future__ import annotations
@@ -16,17 +16,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerflow.session import checkpoint_root
+from dinerflow.session import materialize
 
 MAX_ROUNDS = 200
 
 
-def _fingerprint(edges: DataFrame):
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return (row["n"], row["h"])
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every ``src`` has exactly one ``dst`` and no ``dst`` is also a
+    ``src``: then each connected piece is one star around its smallest node,
+    which is the fixed point of the algorithm.  One grouped count, one scalar
+    to the driver."""
+    roles = edges.select(F.col("src").alias("node"), F.lit(1).alias("as_src"), F.lit(0).alias("as_dst")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("as_src"), F.lit(1).alias("as_dst"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("as_src").alias("s"), F.sum("as_dst").alias("d"))
+    return per_node.where((F.col("s") > 1) | ((F.col("s") > 0) & (F.col("d") > 0))).isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -57,21 +61,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     same type (undirected; repeats and self-loops are fine).  Returns
     ``node, component``.
     """
-    checkpoint_root(edges.sparkSession)
     current = (
         edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
-        .checkpoint(eager=True)
     )
-    before = _fingerprint(current)
+    current = materialize(current, "components")
     for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        after = _fingerprint(nxt)
-        current = nxt
-        if after == before:
+        if _is_star_forest(current):
             break
-        before = after
+        current = materialize(_small_star(_large_star(current)), "components")
     else:
         raise RuntimeError("connected components did not converge")
     labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))

@@ -3,8 +3,9 @@
 A keyed table is stored as ``<table>/bucket=<b>/`` folders, where ``b`` is a
 hash of the key.  Merging a batch reads only the buckets the batch touches
 (partition pruning), keeps the winning version of every key and replaces just
-those buckets (dynamic partition overwrite).  The merged rows are
-checkpointed first, which cuts the lineage to the files being replaced.
+those buckets (dynamic partition overwrite).  The merged rows are written to
+the shared checkpoint folder first, which cuts the lineage to the files being
+replaced.
 
 Winning rows are chosen with ``max(struct(order..., payload...))`` per key: an
 aggregate that Spark combines map-side, so a key holding a large share of the
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerflow.session import checkpoint_root, path_exists
+from dinerflow.session import checkpoint_root, materialize, path_exists
 
 BUCKET = "bucket"
 
@@ -68,7 +69,7 @@ def merge_into(
         merged = with_bucket(latest_per_key(combined.drop(BUCKET), key, order, earliest), key, buckets)
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "merge")
     (
         merged.repartition(BUCKET)
         .write.mode("overwrite")

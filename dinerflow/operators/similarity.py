@@ -3,7 +3,7 @@
 Every document becomes the set of its distinct tokens.  Documents with the
 same set are first collapsed to one representative (exact copies are found by
 grouping, not by pairing).  Each representative gets ``bands * rows`` MinHash
-values, computed inside the row; documents that agree on all ``rows`` values
+values; documents that agree on all ``rows`` values
 of some band share a bucket and become candidates.  Candidates are verified
 with the exact Jaccard similarity, so the output holds no false pairs; the
 band shape sets recall: a pair at similarity s is found with probability
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerflow.session import materialize, spread
+
 TOKEN_PATTERN = "[\\p{L}\\p{N}]+"
 
 
@@ -24,17 +26,19 @@ def token_set(text) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), F.lit(0)))
 
 
-def minhash_bands(tokens: Column, bands: int, rows: int) -> Column:
-    """``bands`` band keys of a token set: each is a 64-bit hash of ``rows``
-    MinHash values (one hash function per seed)."""
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda i: F.array_min(F.transform(tokens, lambda t: F.xxhash64(i, t))),
-    )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(signature, b * rows + 1, rows)),
-    )
+def minhash_bands(sets: DataFrame, id_col: str, tokens_col: str, bands: int, rows: int) -> DataFrame:
+    """``(id, band, bucket)``: for each band, a 64-bit hash of ``rows`` MinHash
+    values of the token set.
+
+    The tokens are exploded and every hash is an ordinary generated-code
+    expression; the per-set minima are one grouped aggregate, which Spark
+    combines map-side (a set's tokens sit together after the explode), so the
+    shuffle carries about one row per set."""
+    n = bands * rows
+    exploded = sets.select(F.col(id_col).alias("_id"), F.explode(tokens_col).alias("_t"))
+    minima = exploded.groupBy("_id").agg(*[F.min(F.xxhash64(F.lit(i), "_t")).alias(f"m{i}") for i in range(n)])
+    keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + r}") for r in range(rows)]) for b in range(bands)])
+    return minima.select(F.col("_id").alias(id_col), F.posexplode(keys).alias("band", "bucket"))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -53,15 +57,19 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs ``(id_a < id_b, jaccard)`` of documents whose token sets have
     Jaccard similarity of at least ``threshold``."""
-    toks = docs.where(F.col(text_col).isNotNull()).select(
+    toks = spread(docs.where(F.col(text_col).isNotNull()), id_col).select(
         F.col(id_col).alias("id"), F.array_sort(token_set(text_col)).alias("tokens")
     ).where(F.size("tokens") >= min_tokens)
+    # Token sets are used by several branches below: tokenise once and keep
+    # the result in the shared checkpoint folder (this also cuts the lineage).
     keyed = toks.withColumn("set_key", F.xxhash64(F.col("tokens"))).withColumn(
         "set_key", F.concat_ws(":", F.col("set_key").cast("string"), F.size("tokens").cast("string"))
     )
+    keyed = materialize(keyed, "token_sets")
     # One representative per distinct token set (the smallest id).
     reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("tokens").alias("tokens"))
-    buckets = reps.select("rep", F.posexplode(minhash_bands(F.col("tokens"), bands, rows)).alias("band", "bucket"))
+    reps = materialize(reps, "token_set_representatives")
+    buckets = minhash_bands(reps, "rep", "tokens", bands, rows)
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.rep") < F.col("b.rep")))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinerflow.session import checkpoint_root
+from dinerflow.session import materialize
 
 
 def approx_distinct(c, lg_k: int = 12) -> Column:
@@ -67,9 +67,8 @@ def heavy_hitters(df: DataFrame, item: str, share: float, k: int | None = None)
     bar used, and estimates are within 0.001*N.  Only N reaches the driver."""
     if k is None:
         k = max(1000, int(10 / share) + 1)
-    checkpoint_root(df.sparkSession)
     # Materialised once: both the total and the hits read the merged summary.
-    merged = misra_gries(df, item, k).checkpoint(eager=True)
+    merged = materialize(misra_gries(df, item, k), "frequent_items")
     total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
     bar = 0.9 * share * total
     return merged.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(bar))).select(

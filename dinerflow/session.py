@@ -57,6 +57,30 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/dinerflow/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the shared
+    checkpoint directory and return it read back.
+
+    Used where an intermediate result feeds several branches or iterations:
+    it is computed once (``DataFrame.checkpoint`` would compute it twice),
+    the lineage is cut, and a lost executor never forces a recomputation
+    from the original input."""
+    path = job_dir(df.sparkSession, f"_intermediate/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-distribute ``df`` over the cluster's default parallelism when it
+    has fewer partitions than that, before CPU-heavy per-row work (parsing,
+    tokenising).  Large inputs already have more partitions than cores and are
+    left alone, so this costs a shuffle only where it buys parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """Return (FileSystem, Path) for ``path`` through the JVM Hadoop API."""
     jvm = spark.sparkContext._jvm
@@ -68,31 +92,3 @@ def hadoop_fs(spark: SparkSession, path: str):
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small text file: write a sibling, then rename over."""
-    fs, jpath = hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file, or None when it does not exist."""
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
