@@ -71,7 +71,7 @@ def merge_into(
         merged = incoming
     merged = materialize(merged, "merge")
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

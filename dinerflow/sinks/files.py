@@ -31,12 +31,14 @@ def overwrite_snapshot(df: DataFrame, path: str, max_records_per_file: int | Non
 def overwrite_partitions(df: DataFrame, path: str, by: str, emptied=()) -> None:
     """Replace the ``by`` partitions that ``df`` holds, leaving the others.
 
-    Rows are clustered by the partition column first so that each partition is
-    written by few tasks (few files).  ``emptied`` lists partition values that
-    must be replaced even though ``df`` has no rows for them.
+    Rows are clustered by the partition column with a *rebalance*, so each
+    partition is written by few tasks (few files) while adaptive execution
+    splits a partition holding a large share of the rows over several tasks.
+    ``emptied`` lists partition values that must be replaced even though
+    ``df`` has no rows for them.
     """
     (
-        df.repartition(by)
+        df.hint("rebalance", by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by)
