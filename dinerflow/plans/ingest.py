@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dinerflow.functions.epoch import (
@@ -188,9 +188,11 @@ def catch_up(spark: SparkSession, source: DataFrame, store: CursorStore, landing
     start = cursor_start(store.read(), source)
     if start is None:
         return None
-    rows = windowed(source, start)
+    # The last non-empty window is observed while the rows are written.
+    seen = Observation("catch_up")
+    rows = windowed(source, start).observe(seen, F.max("window_start").alias("last"))
     overwrite_partitions(rows.select(*LANDED_COLUMNS), landing, "date")
-    last = rows.agg(F.max("window_start")).first()[0]
+    last = seen.get.get("last")
     if last is None:
         return None
     store.write(REVIEWS_CURSOR, int(last) + DAY_SECONDS)

@@ -279,6 +279,32 @@ def reviews_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return contract_check(read_table(spark, base_dir, LANDING))
 
 
+def _contract_check_sql() -> str:
+    """DuckDB statement of the contract report over ``review_landing``: the
+    found type comes from the catalog; a numeric column cast to int loses the
+    values whose truncation does not fit."""
+    names = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double"}
+    found = "CASE data_type " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in names.items()) + " ELSE lower(data_type) END"
+    parts = []
+    for f in REVIEW_CONTRACT.fields:
+        expected = f.dataType.simpleString()
+        lost = (
+            f"count(*) FILTER (WHERE {f.name} IS NOT NULL AND TRY_CAST(trunc(TRY_CAST({f.name} AS DOUBLE)) AS INTEGER) IS NULL)"
+            if expected == "int" else "0"
+        )
+        parts.append(f"""
+SELECT date, '{f.name}' AS column_name, '{expected}' AS expected_type, t.found AS found_type,
+       CASE WHEN t.found IS NULL THEN 'missing' WHEN t.found = '{expected}' THEN 'ok' ELSE 'cast' END AS action,
+       CASE WHEN t.found IS NOT NULL AND t.found <> '{expected}' THEN {lost} ELSE 0 END AS nulls_made
+FROM review_landing, (SELECT max({found}) AS found FROM information_schema.columns
+                      WHERE table_name = 'review_landing' AND column_name = '{f.name}') t
+GROUP BY date, t.found""")
+    return "\nUNION ALL".join(parts)
+
+
+REVIEWS_CONTRACT_CHECK_SQL = _contract_check_sql()
+
+
 def schema_drift(groups: list[LandingGroup]) -> list[tuple]:
     """Per date folder: its schema group, the columns a cast must change and
     the columns missing from the contract."""
