@@ -188,13 +188,13 @@ def catch_up(spark: SparkSession, source: DataFrame, store: CursorStore, landing
     start = cursor_start(store.read(), source)
     if start is None:
         return None
+    rows = windowed(source, start)
+    if rows.isEmpty():
+        return None
     # The last non-empty window is observed while the rows are written.
     seen = Observation("catch_up")
-    rows = windowed(source, start).observe(seen, F.max("window_start").alias("last"))
-    overwrite_partitions(rows.select(*LANDED_COLUMNS), landing, "date")
+    overwrite_partitions(rows.observe(seen, F.max("window_start").alias("last")).select(*LANDED_COLUMNS), landing, "date")
     last = seen.get.get("last")
-    if last is None:
-        return None
     store.write(REVIEWS_CURSOR, int(last) + DAY_SECONDS)
     return int(last) + DAY_SECONDS
 
