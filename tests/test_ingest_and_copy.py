@@ -102,3 +102,24 @@ def test_score_classifier_beats_majority(spark, data_dir):
     acc = joined.where(F.col("Score") == F.col("predicted_score")).count() / held.count()
     base_acc = held.where(F.col("Score") == majority).count() / held.count()
     assert acc >= base_acc + 0.05, (acc, base_acc)
+
+
+def test_helpfulness_regressor_not_worse_than_mean(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    pred = review_mining.review_helpfulness_regressor(spark, base).where(F.col("actual_share").isNotNull())
+    src = spark.read.parquet(f"{base}/review_source.parquet").where("Score BETWEEN 1 AND 5 AND HelpfulnessDenominator >= 1")
+    mean = src.where(F.col("Id") % 5 != 0).select(F.avg(F.coalesce("HelpfulnessNumerator", F.lit(0)) / F.col("HelpfulnessDenominator"))).first()[0]
+    r = pred.select(
+        F.sqrt(F.avg((F.col("predicted_share") - F.col("actual_share")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("actual_share")) ** 2)).alias("mean"),
+    ).first()
+    assert r.model <= 1.01 * r.mean, r
+
+
+def test_topics_label_every_review_once(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    topics = review_mining.review_topic_clusters(spark, base, k=5)
+    n = spark.read.parquet(f"{base}/review_source.parquet").count()
+    assert topics.count() == n and topics.select("Id").distinct().count() == n
+    assert {r.topic for r in topics.select("topic").distinct().collect()} <= set(range(5))
+    assert all(len(r.topic_terms) == 8 for r in topics.select("topic_terms").distinct().collect())
