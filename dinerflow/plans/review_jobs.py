@@ -77,6 +77,8 @@ def scan_landing(spark: SparkSession, root: str) -> list[LandingGroup]:
             continue
         g = groups.setdefault(schema.json(), LandingGroup(schema))
         g.dates.append((day, folder))
+    if not groups and not failed:
+        log.warning("no date folders under %s; nothing to transform", root)
     out = []
     for g in groups.values():
         g.frame = spark.read.option("basePath", root).parquet(*[f for _, f in g.dates])

@@ -123,3 +123,18 @@ def test_topics_label_every_review_once(spark, data_dir):
     assert topics.count() == n and topics.select("Id").distinct().count() == n
     assert {r.topic for r in topics.select("topic").distinct().collect()} <= set(range(5))
     assert all(len(r.topic_terms) == 8 for r in topics.select("topic_terms").distinct().collect())
+
+
+def test_window_from_database_is_filtered_in_the_database(spark, tmp_dir):
+    url = copy.derby_url("test_window_source")
+    src = reviews(spark, [NOON - 5, NOON, NOON + 100, NOON + 86400, 1356998400 + 5])
+    copy.copy_in_batches(spark, src, url, "reviews")
+    db = copy.read_reviews(spark, url)
+    rows = ingest.window_rows(db, NOON)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    flat = plan.upper().replace(" ", "")
+    assert "PUSHEDFILTERS" in flat and "GREATERTHANOREQUAL(TIME," in flat and "LESSTHAN(TIME," in flat
+    assert sorted(r.Id for r in rows.collect()) == [1, 2]
+    store = CursorStore(spark, f"{tmp_dir}/cursor")
+    store.seed(cursors(spark, None))
+    assert catch_up(spark, db, store, f"{tmp_dir}/landing") == NOON - 5 + 2 * 86400
