@@ -18,7 +18,7 @@ from dinerflow.operators.merge import merge_into, read_keyed
 from dinerflow.operators.restaurants import CLEAN_COLUMNS, clean_listing_columns
 from dinerflow.sources import chunks, keyed_json
 from dinerflow.sources.chunks import FLAT_COLUMNS
-from dinerflow.streaming.sources import run_until_caught_up
+from dinerflow.streaming.sources import default_state_partitions, run_until_caught_up
 
 FLAT_SCHEMA = ", ".join(f"{c} string" for c in FLAT_COLUMNS)
 
@@ -57,7 +57,11 @@ def first_seen_stream(files: DataFrame, out_dir: str, checkpoint: str) -> None:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    run_until_caught_up(firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    run_until_caught_up(
+        firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+        checkpoint,
+        default_state_partitions(files.sparkSession),
+    )
 
 
 # Order of listings when documents carry the same restaurant: latest received

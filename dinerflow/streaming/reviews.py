@@ -17,7 +17,7 @@ from dinerflow.functions.epoch import epoch_to_date
 from dinerflow.operators.merge import merge_into, read_keyed
 from dinerflow.operators.reviews import clean_reviews, validate
 from dinerflow.plans.review_jobs import _CLEAN_SQL, CLEAN_OUTPUT, merge_landed, read_upserted
-from dinerflow.streaming.sources import run_until_caught_up
+from dinerflow.streaming.sources import default_state_partitions, run_until_caught_up
 
 
 def clean_stream(landed: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -43,8 +43,11 @@ def daily_counts_stream(spark: SparkSession, landed: DataFrame, table: str, chec
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the batch more than once; keep it instead of re-running the aggregation.
+        batch.persist()
         updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         merge_into(spark, table, updates, "event_date", ["batch_id"], buckets=16)
+        batch.unpersist()
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint)
 
@@ -82,7 +85,11 @@ def first_arrival_stream(landed: DataFrame, out_dir: str, checkpoint: str) -> No
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    run_until_caught_up(firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    run_until_caught_up(
+        firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"),
+        checkpoint,
+        default_state_partitions(landed.sparkSession),
+    )
 
 
 FIRST_ARRIVAL_SQL = """
@@ -97,7 +104,9 @@ def upsert_stream(spark: SparkSession, landed: DataFrame, table: str, checkpoint
     the id).  A replayed micro-batch leaves the table unchanged."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         merge_landed(spark, batch, table)
+        batch.unpersist()
 
     run_until_caught_up(landed.writeStream.foreachBatch(merge_batch), checkpoint)
 
@@ -120,10 +129,12 @@ def windowed_counts_stream(spark: SparkSession, landed: DataFrame, table: str, c
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         keyed = batch.withColumn("day", epoch_to_date(F.unix_seconds("window_start"))).drop("window_start")
         merge_into(spark, table, keyed.withColumn("batch_id", F.lit(batch_id).cast("long")), "day", ["batch_id"], buckets=16)
+        batch.unpersist()
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint, default_state_partitions(spark))
 
 
 def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
