@@ -3,7 +3,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from dinerflow.operators.graph import connected_components
 from dinerflow.operators.similarity import near_duplicate_pairs, token_set
