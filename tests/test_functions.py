@@ -1,4 +1,7 @@
-"""Column functions on hand-made rows, including the awkward ones."""
+"""Column functions on hand-made rows, including the awkward ones.
+
+The listing texts, prices and licence numbers here are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
