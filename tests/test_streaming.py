@@ -69,3 +69,31 @@ def test_landed_streams_resume(spark, data_dir, tmp_dir):
     expected = clean.groupBy(epoch_to_date("Time").alias("event_date")).agg(F.count(F.lit(1)).alias("reviews"), F.avg("Score").alias("avg_score"))
     got = {r.event_date: (r.reviews, round(r.avg_score, 9)) for r in rv.read_daily_counts(spark, f"{out}/counts").collect()}
     assert got == {r.event_date: (r.reviews, round(r.avg_score, 9)) for r in expected.collect()}
+
+
+def test_text_file_stream_of_chunk_files(spark, tmp_dir):
+    # Made-up chunk files for the test, one of them truncated on purpose.
+    import json
+
+    inbox = os.path.join(tmp_dir, "chunks")
+    os.makedirs(inbox)
+    bodies = {
+        "chunk_1.json": json.dumps([{"id": "A", "link": "a", "restaurants": {"1": {"name": "x", "menu": {}}}}]),
+        "chunk_2.json": json.dumps([{"id": "B", "restaurants": {"2": {"cost": "₹ 10"}, "3": {}}}, 5]),
+        "chunk_3.json": '[{"id": "C", "restaurants": {"4": {}',
+        "notes.txt": "[]",
+    }
+    for age, (name, body) in enumerate(bodies.items()):
+        path = os.path.join(inbox, name)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(body)
+        stamp = time.time() - 100 + age
+        os.utime(path, (stamp, stamp))
+    from dinerflow.streaming.sources import text_file_stream
+
+    out = os.path.join(tmp_dir, "out")
+    rs.flatten_stream(text_file_stream(spark, inbox, max_files=1), f"{out}/flat", f"{out}/ck")
+    batch = chunks.flatten_chunks(chunks.read_chunk_files(spark, inbox)).select(*FLAT_COLUMNS)
+    got = spark.read.parquet(f"{out}/flat").select(*FLAT_COLUMNS)
+    assert rows(got) == rows(batch)
+    assert sorted(r.restaurant_id for r in got.collect()) == ["1", "2", "3"]
