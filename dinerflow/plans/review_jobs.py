@@ -228,15 +228,15 @@ def _versions(landed: DataFrame) -> DataFrame:
     return clean_columns(validate(landed)).withColumn("_keep", valid_score()).select(*CLEAN_OUTPUT, "_keep")
 
 
-def merge_landed(spark: SparkSession, landed: DataFrame, table: str) -> None:
+def merge_landed(spark: SparkSession, landed: DataFrame, table: str, name: str | None = None) -> None:
     """Merge landed batches into the clean table keyed by review id: the latest
     landed version wins; a winning version that cleaning rejects removes the
     id (it stays as a tombstone so that an older version cannot return)."""
-    merge_into(spark, table, _versions(landed.where(F.col("Id").isNotNull())), "Id", ["landed_at"])
+    merge_into(spark, table, _versions(landed.where(F.col("Id").isNotNull())), "Id", ["landed_at"], name=name)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table).where(F.col("_keep")).select(*CLEAN_OUTPUT)
+    return read_keyed(spark, table, "Id", ["landed_at"]).where(F.col("_keep")).select(*CLEAN_OUTPUT)
 
 
 def reviews_upsert_by_id(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

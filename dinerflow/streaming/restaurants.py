@@ -84,11 +84,11 @@ def snapshot_stream(spark: SparkSession, docs: DataFrame, table: str, rejected_d
         entries = keyed_json.split_documents(batch, keep=("doc_id", "received_at"))
         flat = chunks.flatten_entries(entries, keep=("doc_id", "received_at", "pos"))
         cleaned = clean_listing_columns(flat, extra=DOCUMENT_ORDER).where(F.col("restaurant_id").isNotNull())
-        merge_into(spark, table, cleaned, "restaurant_id", DOCUMENT_ORDER)
+        merge_into(spark, table, cleaned, "restaurant_id", DOCUMENT_ORDER, name=f"s{batch_id:020d}")
         batch.unpersist()
 
     run_until_caught_up(docs.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
 def read_stream_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table).select(*CLEAN_COLUMNS, "received_at")
+    return read_keyed(spark, table, "restaurant_id", DOCUMENT_ORDER).select(*CLEAN_COLUMNS, "received_at")

@@ -46,7 +46,7 @@ def daily_counts_stream(spark: SparkSession, landed: DataFrame, table: str, chec
         # The merge reads the batch more than once; keep it instead of re-running the aggregation.
         batch.persist()
         updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        merge_into(spark, table, updates, "event_date", ["batch_id"], buckets=16)
+        merge_into(spark, table, updates, "event_date", ["batch_id"], name=f"s{batch_id:020d}")
         batch.unpersist()
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint)
@@ -60,7 +60,9 @@ FROM clean GROUP BY 1
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table).select("event_date", "reviews", (F.col("score_sum") / F.col("reviews")).alias("avg_score"))
+    return read_keyed(spark, table, "event_date", ["batch_id"]).select(
+        "event_date", "reviews", (F.col("score_sum") / F.col("reviews")).alias("avg_score")
+    )
 
 
 def first_arrival_stream(landed: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -105,7 +107,7 @@ def upsert_stream(spark: SparkSession, landed: DataFrame, table: str, checkpoint
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        merge_landed(spark, batch, table)
+        merge_landed(spark, batch, table, name=f"s{batch_id:020d}")
         batch.unpersist()
 
     run_until_caught_up(landed.writeStream.foreachBatch(merge_batch), checkpoint)
@@ -131,13 +133,13 @@ def windowed_counts_stream(spark: SparkSession, landed: DataFrame, table: str, c
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         keyed = batch.withColumn("day", epoch_to_date(F.unix_seconds("window_start"))).drop("window_start")
-        merge_into(spark, table, keyed.withColumn("batch_id", F.lit(batch_id).cast("long")), "day", ["batch_id"], buckets=16)
+        merge_into(spark, table, keyed.withColumn("batch_id", F.lit(batch_id).cast("long")), "day", ["batch_id"], name=f"s{batch_id:020d}")
         batch.unpersist()
 
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint, default_state_partitions(spark))
 
 
 def read_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table).select(
+    return read_keyed(spark, table, "day", ["batch_id"]).select(
         F.col("day").alias("event_date"), "reviews", (F.col("score_sum") / F.col("reviews")).alias("avg_score")
     )
