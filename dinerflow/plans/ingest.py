@@ -24,6 +24,7 @@ from dinerflow.functions.epoch import (
     YEAR_2012_START,
     epoch_to_date,
     in_year_2012,
+    window_start,
 )
 from dinerflow.functions.text import UNICODE_SPACE, trim_class
 from dinerflow.operators.reviews import SOURCE_COLUMNS
@@ -260,3 +261,61 @@ SELECT r.* FROM review_source r, cursor
 WHERE Time >= 1325376000 AND Time < least(s, 1356998400)
   AND Id NOT IN (SELECT Id FROM review_landing WHERE Id IS NOT NULL)
 """
+
+
+def landing_backfill_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cursor-aligned daily windows a backfill must re-extract so that
+    every late source review (2012, below the stored cursor, never landed)
+    gets landed.
+
+    A window lands as a whole under the date of its start and replaces that
+    folder, so each row also gives how many 2012 source reviews the window
+    holds (what the re-extraction writes) and how many of them are landed
+    already.  One shuffle join of the source with the distinct landed ids
+    (the distinct and the join share their partitioning on ``Id``), then a
+    map-side combined count per window."""
+    source = read_table(spark, base_dir, "review_source")
+    start = cursor_start(read_table(spark, base_dir, "ingest_cursor"), source)
+    schema = (
+        "window_start bigint, window_end bigint, window_date date, "
+        "window_reviews bigint, landed_reviews bigint, late_reviews bigint"
+    )
+    if start is None or start <= YEAR_2012_START:
+        return spark.createDataFrame([], schema)
+    below = source.where((F.col("Time") >= YEAR_2012_START) & (F.col("Time") < min(start, YEAR_2012_END)))
+    landed = (
+        read_table(spark, base_dir, "review_landing")
+        .select("Id")
+        .where(F.col("Id").isNotNull())
+        .distinct()
+        .withColumn("landed", F.lit(True))
+    )
+    flagged = below.select("Id", window_start("Time", start).alias("window_start")).join(landed, "Id", "left")
+    is_landed = F.coalesce(F.col("landed"), F.lit(False))
+    counts = flagged.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("window_reviews"),
+        F.count(F.when(is_landed, 1)).alias("landed_reviews"),
+        F.count(F.when(~is_landed, 1)).alias("late_reviews"),
+    )
+    return counts.where(F.col("late_reviews") > 0).select(
+        "window_start",
+        (F.col("window_start") + F.lit(DAY_SECONDS)).alias("window_end"),
+        epoch_to_date("window_start").alias("window_date"),
+        "window_reviews",
+        "landed_reviews",
+        "late_reviews",
+    )
+
+
+LANDING_BACKFILL_WINDOWS_SQL = _CURSOR_SQL + """
+, below AS (
+  SELECT s + CAST(floor((Time - s) / 86400) AS BIGINT) * 86400 AS w,
+         coalesce(Id IN (SELECT Id FROM review_landing WHERE Id IS NOT NULL), false) AS landed
+  FROM review_source, cursor
+  WHERE Time >= 1325376000 AND Time < least(s, 1356998400))
+SELECT w AS window_start, w + 86400 AS window_end,
+       CAST(DATE '1970-01-01' + CAST(floor(w / 86400) AS INTEGER) AS DATE) AS window_date,
+       count(*) AS window_reviews, count(*) FILTER (WHERE landed) AS landed_reviews,
+       count(*) FILTER (WHERE NOT landed) AS late_reviews
+FROM below GROUP BY w HAVING count(*) FILTER (WHERE NOT landed) > 0
+"""

@@ -138,3 +138,29 @@ def test_window_from_database_is_filtered_in_the_database(spark, tmp_dir):
     store = CursorStore(spark, f"{tmp_dir}/cursor")
     store.seed(cursors(spark, None))
     assert catch_up(spark, db, store, f"{tmp_dir}/landing") == NOON - 5 + 2 * 86400
+
+
+def test_backfill_windows_align_to_the_cursor(spark, tmp_dir):
+    # Cursor at 2012-03-01 12:00 UTC; windows below it end on a noon.
+    cursor = 1330603200
+    feb29 = 1330473600
+    times = {
+        1: feb29 + 13 * 3600,  # late: never landed
+        2: feb29 + 12 * 3600 + 1800,  # landed, same window as 1
+        3: feb29 + 11 * 3600,  # landed, the window before: nothing to backfill
+        4: 1325375000,  # 2011: outside the ingest's year
+        5: cursor + 60,  # above the cursor: the ingest still reads it
+        6: 1325376000 + 10,  # late, in the window that starts on 2011-12-31
+    }
+    source = spark.createDataFrame([(i, "P", "U", "n", 0, 0, 5, t, "s", "t") for i, t in times.items()], SOURCE)
+    source.write.parquet(f"{tmp_dir}/review_source.parquet")
+    cursors(spark, str(cursor)).write.parquet(f"{tmp_dir}/ingest_cursor.parquet")
+    # Copies of one landed review and a null id, as repeated landings leave them.
+    spark.createDataFrame([(2,), (2,), (3,), (None,)], "Id bigint").write.parquet(f"{tmp_dir}/review_landing.parquet")
+    got = {tuple(r) for r in ingest.landing_backfill_windows(spark, tmp_dir).collect()}
+    w = feb29 + 12 * 3600
+    first = cursor - ((cursor - 1325376000) // 86400 + 1) * 86400
+    assert got == {
+        (w, w + 86400, dt.date(2012, 2, 29), 2, 1, 1),
+        (first, first + 86400, dt.date(2011, 12, 31), 1, 0, 1),
+    }
