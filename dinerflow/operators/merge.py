@@ -48,6 +48,34 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], earliest: bool = F
     )
 
 
+def changed_columns(before, after, columns: list[str]):
+    """Names of ``columns`` whose values differ between two structs (null-safe)."""
+    diffs = F.array(*[F.when(~before[c].eqNullSafe(after[c]), F.lit(c)) for c in columns])
+    return F.filter(diffs, lambda x: x.isNotNull())
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Rows of two snapshots keyed by ``key`` (one row per non-null key each)
+    that were added, removed or changed in ``columns``: ``key``, ``change``,
+    ``changed_columns``, ``before`` and ``after``.  One full outer join, so
+    both sides shuffle once on the key."""
+    def pack(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(key, F.struct(*columns).alias(name))
+
+    both = pack(old, "before").join(pack(new, "after"), key, "full")
+    change = (
+        F.when(F.col("before").isNull(), F.lit("added"))
+        .when(F.col("after").isNull(), F.lit("removed"))
+        .otherwise(F.lit("changed"))
+    )
+    diff = F.when(F.col("before").isNull() | F.col("after").isNull(), F.array().cast("array<string>")).otherwise(
+        changed_columns(F.col("before"), F.col("after"), columns)
+    )
+    return both.select(key, change.alias("change"), diff.alias("changed_columns"), "before", "after").where(
+        (F.col("change") != "changed") | (F.size("changed_columns") > 0)
+    )
+
+
 def _names(spark: SparkSession, pattern: str) -> list[str]:
     fs, _ = hadoop_fs(spark, pattern)
     Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

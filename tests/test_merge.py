@@ -1,8 +1,14 @@
 """Merge-on-read keyed tables: compaction and replays keep the winners."""
 
+import datetime as dt
+import json
 import random
 
-from dinerflow.operators.merge import latest_per_key, live_deltas, merge_into, read_keyed
+from pyspark.sql import functions as F
+
+from dinerflow.operators.merge import latest_per_key, live_deltas, merge_into, read_keyed, snapshot_diff
+from dinerflow.operators.restaurants import CLEAN_COLUMNS
+from dinerflow.plans import restaurant_jobs
 
 
 def test_compaction_and_replay_keep_winners(spark, tmp_dir):
@@ -27,3 +33,62 @@ def test_first_seen_table(spark, tmp_dir):
     merge_into(spark, table, spark.createDataFrame([("a", 1), ("c", 9)], "k string, v int"), "k", ["v"], earliest=True)
     got = {r.k: r.v for r in read_keyed(spark, table, "k", ["v"], earliest=True).collect()}
     assert got == {"a": 1, "b": 2, "c": 9}
+
+
+def _chunk(chunk_id, received, entries):
+    return (chunk_id, f"chunk_{chunk_id}.json", received, json.dumps(entries))
+
+
+def test_snapshot_changes_by_hand(spark, tmp_dir):
+    t1, t2 = dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 2, 9)
+    files = [
+        _chunk(1, t1, [{"id": "A", "link": "la", "restaurants": {"r1": {"name": "Alpha", "cost": "₹ 200"}, "r2": {"name": "Beta"}}}]),
+        # r1 re-priced, r2 listed again unchanged, r3 new, and a listing with no usable id.
+        _chunk(2, t2, [{"id": "A", "link": "la", "restaurants": {"r1": {"name": "Alpha", "cost": "₹ 250"}, "r2": {"name": "Beta"}}},
+                       {"id": "B", "link": "lb", "restaurants": {"r3": {"name": "Gamma"}}}]),
+        # Same arrival time, larger file id: its r2 wins over file 2's.
+        _chunk(3, t2, [{"id": "A", "link": "la", "restaurants": {"r2": {"name": "Beta Two"}}}]),
+    ]
+    df = spark.createDataFrame(files, "chunk_id bigint, file_name string, received_at timestamp, body string")
+    df.write.parquet(f"{tmp_dir}/restaurant_chunks.parquet")
+    got = {
+        (r.received_at, r.restaurant_id, r.chunk_id, r.change, tuple(r.changed_columns))
+        for r in restaurant_jobs.restaurant_snapshot_changes(spark, tmp_dir).collect()
+    }
+    assert got == {
+        (t1, "r1", 1, "added", ()),
+        (t1, "r2", 1, "added", ()),
+        (t2, "r1", 2, "changed", ("cost_text", "cost_without_currency")),
+        (t2, "r2", 3, "changed", ("restaurant_name",)),
+        (t2, "r3", 2, "added", ()),
+    }
+
+
+def _freeze(v):
+    return tuple(_freeze(x) for x in v) if isinstance(v, (list, tuple)) else v
+
+
+def test_snapshot_changes_equal_successive_upserts(spark, data_dir, tmp_dir):
+    """Apply the chunk files one arrival time at a time with the upsert job
+    and diff each snapshot with the one before; the one-pass changelog must
+    give the same rows."""
+    base = f"{data_dir}/sf0.1"
+    files = spark.read.parquet(f"{base}/restaurant_chunks.parquet")
+    times = sorted(r[0] for r in files.select("received_at").distinct().collect())
+    compared = [c for c in CLEAN_COLUMNS if c != "restaurant_id"]
+    table, before, expected = f"{tmp_dir}/snapshot", None, set()
+    for t in times:
+        restaurant_jobs.apply_chunk_files(spark, files.where(F.col("received_at") == F.lit(t)), table)
+        # The table keeps changing, so each snapshot is copied out before the next arrival.
+        snap = restaurant_jobs.read_snapshot(spark, table)
+        after = spark.createDataFrame(snap.collect(), snap.schema)
+        old = before if before is not None else spark.createDataFrame([], after.schema)
+        for r in snapshot_diff(old, after, "restaurant_id", compared).collect():
+            expected.add((t, r.restaurant_id, r.change, tuple(r.changed_columns), _freeze(r.before), _freeze(r.after)))
+        before = after
+    got = {
+        (r.received_at, r.restaurant_id, r.change, tuple(r.changed_columns), _freeze(r.before), _freeze(r.after))
+        for r in restaurant_jobs.restaurant_snapshot_changes(spark, base).collect()
+    }
+    assert "removed" not in {e[2] for e in expected}
+    assert got == expected and len(got) > 0
