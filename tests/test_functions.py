@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinerflow.functions.epoch import epoch_month, epoch_to_date, in_year_2012
-from dinerflow.functions.money import parse_currency, rating_value
+from dinerflow.functions.money import parse_currency, rating_count_floor, rating_value
 from dinerflow.functions.text import (
     address_key,
     item_list,
@@ -95,3 +95,23 @@ def test_epoch_dates_ignore_session_zone(spark):
         assert one(spark, 1331724600, epoch_month, "bigint") == dt.date(2012, 3, 1)
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+@pytest.mark.parametrize(
+    "raw,expected",
+    [
+        ("210+ ratings", 210),
+        ("  4K+ ratings ", 4000),
+        ("Too Few Ratings", 0),
+        (" Too Few Ratings  ", 0),
+        ("4k+ ratings", None),
+        ("\t10+ ratings", None),
+        ("1,000+ ratings", None),
+        ("10 ratings", None),
+        ("9" * 16 + "K+ ratings", None),
+        ("", None),
+        (None, None),
+    ],
+)
+def test_rating_count_floor(spark, raw, expected):
+    assert one(spark, raw, rating_count_floor) == expected
