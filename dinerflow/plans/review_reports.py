@@ -87,6 +87,48 @@ FROM review_source WHERE Score BETWEEN 1 AND 5 AND UserId IS NOT NULL GROUP BY U
 """
 
 
+def reviewer_score_bias(spark: SparkSession, base_dir: str, min_reviews: int = 3) -> DataFrame:
+    """Per reviewer, how their scores compare with everyone else's on the
+    same products: compared reviews, their mean score, the mean score other
+    reviewers gave those products (each product weighted by the reviewer's
+    reviews of it) and the difference.  Products nobody else reviewed are
+    left out; reviewers with fewer than ``min_reviews`` compared reviews too.
+
+    Reviews are first summed per (reviewer, product) and per product, both
+    combined map-side; the one join brings each pair its product's sums, so
+    excluding the reviewer's own reviews is a subtraction.  A product with a
+    great many reviewers makes a large join partition on one side only (the
+    product side has one row per key), which adaptive execution splits."""
+    df = _valid(spark, base_dir).where(F.col("UserId").isNotNull() & F.col("ProductId").isNotNull())
+    pairs = df.groupBy("UserId", "ProductId").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("long")).alias("s")
+    )
+    products = pairs.groupBy("ProductId").agg(F.sum("n").alias("pn"), F.sum("s").alias("ps"))
+    others = (F.col("ps") - F.col("s")) / (F.col("pn") - F.col("n"))
+    compared = pairs.join(products, "ProductId").where(F.col("pn") > F.col("n"))
+    per = compared.groupBy("UserId").agg(
+        F.sum("n").alias("reviews"),
+        (F.sum("s") / F.sum("n")).alias("avg_score"),
+        (F.sum(F.col("n") * others) / F.sum("n")).alias("avg_others_score"),
+    )
+    return per.where(F.col("reviews") >= min_reviews).select(
+        "UserId", "reviews", "avg_score", "avg_others_score",
+        (F.col("avg_score") - F.col("avg_others_score")).alias("bias"),
+    )
+
+
+REVIEWER_SCORE_BIAS_SQL = """
+WITH v AS (SELECT UserId, ProductId, Score FROM review_source
+           WHERE Score BETWEEN 1 AND 5 AND UserId IS NOT NULL AND ProductId IS NOT NULL),
+pairs AS (SELECT UserId, ProductId, count(*) AS n, sum(Score) AS s FROM v GROUP BY 1, 2),
+prod AS (SELECT ProductId, sum(n) AS pn, sum(s) AS ps FROM pairs GROUP BY 1),
+j AS (SELECT UserId, n, s, (ps - s) / (pn - n) AS om FROM pairs JOIN prod USING (ProductId) WHERE pn > n),
+u AS (SELECT UserId, CAST(sum(n) AS BIGINT) AS reviews, sum(s) / sum(n) AS avg_score,
+             sum(n * om) / sum(n) AS avg_others_score FROM j GROUP BY UserId)
+SELECT UserId, reviews, avg_score, avg_others_score, avg_score - avg_others_score AS bias FROM u WHERE reviews >= 3
+"""
+
+
 def product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid reviews per non-null product (map-side combined aggregate)."""
     df = _valid(spark, base_dir).where(F.col("ProductId").isNotNull())
