@@ -129,6 +129,57 @@ SELECT UserId, reviews, avg_score, avg_others_score, avg_score - avg_others_scor
 """
 
 
+def review_bursts(spark: SparkSession, base_dir: str, min_reviews: int = 3, factor: float = 3.0) -> DataFrame:
+    """Days on which a product drew an unusual number of valid reviews, a
+    sign of review campaigns: (product, UTC day) with at least
+    ``min_reviews`` reviews and at least ``factor`` times the product's mean
+    per active day on its other days (or no other active day at all).  Each
+    row gives the day's reviews and mean score beside the product's other
+    days, for comparison.
+
+    Reviews are counted per (product, day), combined map-side; the
+    per-product totals then run as window sums over those daily rows, at most
+    one per day the product was reviewed, however many reviews it has."""
+    df = _valid(spark, base_dir).where(F.col("ProductId").isNotNull() & F.col("Time").isNotNull())
+    daily = df.groupBy("ProductId", epoch_to_date("Time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("long")).alias("s")
+    )
+    product = Window.partitionBy("ProductId")
+    totals = daily.select(
+        "*",
+        F.sum("n").over(product).alias("tn"),
+        F.sum("s").over(product).alias("ts"),
+        F.count(F.lit(1)).over(product).alias("td"),
+    )
+    baseline = F.when(F.col("td") > 1, (F.col("tn") - F.col("n")) / (F.col("td") - 1))
+    return (
+        totals.where((F.col("n") >= min_reviews) & (baseline.isNull() | (F.col("n") >= F.lit(factor) * baseline)))
+        .select(
+            "ProductId",
+            "day",
+            F.col("n").alias("reviews"),
+            (F.col("td") - 1).alias("other_days"),
+            baseline.alias("baseline"),
+            (F.col("s") / F.col("n")).alias("avg_score"),
+            F.when(F.col("tn") > F.col("n"), (F.col("ts") - F.col("s")) / (F.col("tn") - F.col("n"))).alias("other_avg_score"),
+        )
+    )
+
+
+REVIEW_BURSTS_SQL = f"""
+WITH d AS (
+  SELECT ProductId, {_DAY_SQL} AS day, count(*) AS n, sum(Score) AS s FROM review_source
+  WHERE Score BETWEEN 1 AND 5 AND ProductId IS NOT NULL AND Time IS NOT NULL GROUP BY 1, 2),
+t AS (
+  SELECT *, sum(n) OVER (PARTITION BY ProductId) AS tn, sum(s) OVER (PARTITION BY ProductId) AS ts,
+         count(*) OVER (PARTITION BY ProductId) AS td FROM d)
+SELECT ProductId, day, n AS reviews, CAST(td - 1 AS BIGINT) AS other_days,
+       CASE WHEN td > 1 THEN (tn - n) / (td - 1) END AS baseline, s / n AS avg_score,
+       CASE WHEN tn > n THEN (ts - s) / (tn - n) END AS other_avg_score
+FROM t WHERE n >= 3 AND (td = 1 OR n >= 3.0 * ((tn - n) / (td - 1)))
+"""
+
+
 def product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid reviews per non-null product (map-side combined aggregate)."""
     df = _valid(spark, base_dir).where(F.col("ProductId").isNotNull())

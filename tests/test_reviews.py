@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dinerflow.operators.reviews import ContractError, clean_reviews, validate
-from dinerflow.plans import review_jobs
+from dinerflow.plans import review_jobs, review_reports
 
 CONTRACT_DDL = (
     "Id int, ProductId string, UserId string, ProfileName string, HelpfulnessNumerator int, "
@@ -102,3 +102,28 @@ def test_upsert_in_steps_equals_all_at_once(spark, data_dir, tmp_dir):
     a = sorted(map(tuple, review_jobs.read_upserted(spark, steps).collect()), key=str)
     b = sorted(map(tuple, review_jobs.read_upserted(spark, f"{tmp_dir}/once").collect()), key=str)
     assert a == b and len(a) > 0
+
+
+def test_review_bursts_by_hand(spark, tmp_dir):
+    day1, day2 = 1349654400, 1349740800  # 2012-10-08 and 2012-10-09 UTC
+    rows = [
+        # A: three reviews on day 1, one on day 2 (baseline 1): a burst.  A score of 0 does not count.
+        ("A", 5, day1), ("A", 1, day1 + 60), ("A", 3, day1 + 120), ("A", 0, day1 + 180), ("A", 4, day2),
+        # B: four reviews on its only day: a burst with no baseline.
+        ("B", 5, day1), ("B", 5, day1), ("B", 5, day1), ("B", 5, day1),
+        # C: three on day 1, two on day 2 (baseline 2): below three times the baseline.
+        ("C", 2, day1), ("C", 2, day1), ("C", 2, day1), ("C", 4, day2), ("C", 4, day2),
+        # D: too few; E: no time; a review without a product.
+        ("D", 1, day1), ("D", 1, day1), ("E", 1, None), ("E", 1, None), ("E", 1, None), (None, 1, day1),
+    ]
+    df = spark.createDataFrame(
+        [(i, p, "U", "n", 0, 0, sc, t, "s", "t") for i, (p, sc, t) in enumerate(rows)],
+        "Id bigint, ProductId string, UserId string, ProfileName string, HelpfulnessNumerator int, "
+        "HelpfulnessDenominator int, Score int, Time bigint, Summary string, Text string",
+    )
+    df.write.parquet(f"{tmp_dir}/review_source.parquet")
+    got = {tuple(r) for r in review_reports.review_bursts(spark, tmp_dir).collect()}
+    assert got == {
+        ("A", dt.date(2012, 10, 8), 3, 1, 1.0, 3.0, 4.0),
+        ("B", dt.date(2012, 10, 8), 4, 0, None, 5.0, None),
+    }
