@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dinerflow.functions.epoch import epoch_month, epoch_to_date, in_year_2012
 from dinerflow.functions.money import parse_currency, rating_count_floor, rating_value
+from dinerflow.plans.restaurant_reports import licence_format
 from dinerflow.functions.text import (
     address_key,
     item_list,
@@ -115,3 +116,23 @@ def test_epoch_dates_ignore_session_zone(spark):
 )
 def test_rating_count_floor(spark, raw, expected):
     assert one(spark, raw, rating_count_floor) == expected
+
+
+@pytest.mark.parametrize(
+    "raw,expected",
+    [
+        ("Lic. No. 12345678901234", "fourteen_digits"),
+        ("  LIC12345678901234 ", "fourteen_digits"),
+        ("12345678901234", "fourteen_digits"),
+        ("Lic. No. 1234567890123", "other"),
+        ("Lic. No. 123456789012345", "other"),
+        ("lic. no. 12345678901234", "other"),
+        ("\t12345678901234", "other"),
+        ("1234 5678 9012 34", "other"),
+        (" N/A ", "not_available"),
+        ("", "other"),
+        (None, "missing"),
+    ],
+)
+def test_licence_format(spark, raw, expected):
+    assert one(spark, raw, licence_format) == expected
