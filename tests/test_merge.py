@@ -43,9 +43,11 @@ def test_snapshot_changes_by_hand(spark, tmp_dir):
     t1, t2 = dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 5, 2, 9)
     files = [
         _chunk(1, t1, [{"id": "A", "link": "la", "restaurants": {"r1": {"name": "Alpha", "cost": "₹ 200"}, "r2": {"name": "Beta"}}}]),
-        # r1 re-priced, r2 listed again unchanged, r3 new, and a listing with no usable id.
+        # r1 re-priced, r2 listed again unchanged, r3 new; a city whose restaurants
+        # are null and an entry that is not an object give no listings.
         _chunk(2, t2, [{"id": "A", "link": "la", "restaurants": {"r1": {"name": "Alpha", "cost": "₹ 250"}, "r2": {"name": "Beta"}}},
-                       {"id": "B", "link": "lb", "restaurants": {"r3": {"name": "Gamma"}}}]),
+                       {"id": "B", "link": "lb", "restaurants": {"r3": {"name": "Gamma"}}},
+                       {"id": "C", "restaurants": None}, 7]),
         # Same arrival time, larger file id: its r2 wins over file 2's.
         _chunk(3, t2, [{"id": "A", "link": "la", "restaurants": {"r2": {"name": "Beta Two"}}}]),
     ]
