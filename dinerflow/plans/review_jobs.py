@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,8 +121,12 @@ def transform_groups(spark: SparkSession, groups: list[LandingGroup], out_dir: s
         return failures
     clean = clean_reviews(union).select(*CLEAN_OUTPUT)
     dates = sorted({str(d) for g in groups if g.frame is not None for d in g.dates} - {str(d) for d, _ in failures})
+    # The dates that still have rows are observed during the write (one value
+    # per date reaches the driver), so the input is not scanned a second time.
+    written = Observation("written_dates")
     try:
-        overwrite_partitions(clean, out_dir, "date")
+        overwrite_partitions(clean.observe(written, F.collect_set("date").alias("dates")), out_dir, "date")
+        kept = {str(d) for d in written.get["dates"]}
     except Exception:
         log.exception("combined write failed; retrying date by date")
         for d in dates:
@@ -130,8 +134,7 @@ def transform_groups(spark: SparkSession, groups: list[LandingGroup], out_dir: s
                 overwrite_partitions(clean.where(F.col("date") == F.lit(d).cast("date")), out_dir, "date")
             except Exception as exc:
                 failures.append((d, f"write failed: {type(exc).__name__}"))
-    # One value per date reaches the driver: the dates that still have rows.
-    kept = {str(r[0]) for r in clean.select("date").distinct().collect()} if dates else set()
+        kept = {str(r[0]) for r in clean.select("date").distinct().collect()} if dates else set()
     emptied = [d for d in dates if d not in kept]
     if emptied:
         overwrite_partitions(clean.limit(0), out_dir, "date", emptied=emptied)
