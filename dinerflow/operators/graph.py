@@ -5,7 +5,8 @@ Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 MapReduce and Beyond" (SoCC 2014).  Each step is a grouped ``min`` and a join on
 the node id, so a node of very high degree (a popular product) is handled by
 map-side partial aggregation and adaptive skew-join splitting, never as one
-collected group.  The edge set shrinks to one star per component, centred on
+collected group.  The aggregate is written out before the join: Spark splits a
+skewed join only where both sides come straight from a shuffle.  The edge set shrinks to one star per component, centred on
 its smallest node; it converges in O(log^2 n) rounds.  Every round's edges are
 written to the shared checkpoint folder, so the lineage stays short and a lost
 executor recomputes only one round.
@@ -35,7 +36,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
+    low = materialize(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low")), "components")
     return (
         both.join(low, "src")
         .where(F.col("dst") > F.col("src"))
@@ -48,7 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    low = oriented.groupBy("src").agg(F.min("dst").alias("low"))
+    low = materialize(oriented.groupBy("src").agg(F.min("dst").alias("low")), "components")
     moved = oriented.join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
     centre = low.select("src", F.col("low").alias("dst"))
     return moved.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
