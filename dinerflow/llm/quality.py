@@ -122,12 +122,15 @@ def resample(docs: DataFrame, target_ids: list[int], keep: int | None = None, ta
     documents are drawn.
 
     ``keep`` documents are drawn, with ties at the cut all kept.  Without it, as
-    many are drawn as keep the share ``target_kept`` of the target documents.
-    Without target documents every document is drawn."""
-    scored = materialize(resampling_keys(docs, log_ratios(docs, target_ids), name=name), "quality_keys")
+    many are drawn as keep the share ``target_kept`` of good documents.  Every
+    third target document is left out of the target model to measure that share,
+    as the model favours the documents it was counted on.  Without target
+    documents every document is drawn."""
+    fitted = target_ids if keep is not None else [i for n, i in enumerate(target_ids) if n % 3 != 2]
+    scored = materialize(resampling_keys(docs, log_ratios(docs, fitted), name=name), "quality_keys")
     if keep is not None:
         return scored, kth_largest(scored.select(name), keep)
-    ids = docs.sparkSession.createDataFrame([(i,) for i in target_ids], "doc_id long")
+    ids = docs.sparkSession.createDataFrame([(i,) for i in target_ids[2::3]], "doc_id long")
     known = materialize(scored.select("doc_id", name).join(F.broadcast(ids), "doc_id", "left_semi").select(name), "target_keys")
     count = known.count()
     return scored, kth_largest(known, math.ceil(target_kept * count)) if count else -math.inf
