@@ -10,12 +10,14 @@ Equal texts are one node from the start.  In every band the text that shares
 most bands with others is the centre, and the others are compared with it alone,
 so a group of copies costs one comparison per copy and not one per pair.  Where
 some turn out unlike the centre, a small group is then compared in full, within
-one task; in a large group, those left over form the next group.
+one task.  In a large group, such as texts that share a common passage, those left
+over are sampled again with longer bands, which only more similar texts share.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -30,14 +32,19 @@ from dinerflow.operators.graph import connected_components
 from dinerflow.session import materialize, read_table
 
 SIMILARITY = 0.8
-#: Two texts with a similarity of 0.8 share a band of 4 picks in 998 of 1,000 cases.
-BANDS, ROWS = 12, 4
+#: Picks in a band at first, how many more at each further sampling, and at most.
+ROWS, MORE_ROWS, MOST_ROWS = 4, 4, 12
+#: Chance that two texts of the least similarity share no band.
+MISSED = 0.002
 #: Shingles are counted by hash bucket; a bucket's share of rare ones is taken off.
 IDF_BUCKETS = 1 << 13
 #: Texts that one task compares with a centre, on average.
 GROUP = 500
 #: Groups of up to so many texts can be compared in full within a task.
-SMALL_GROUP = 200
+SMALL_GROUP = 64
+#: Hash values in the broadcast list that keeps texts without any partner out of
+#: the shuffle: at most 16 MB.
+FILTER_VALUES = 1 << 20
 
 
 def _draws(seed: int = 7) -> tuple[np.ndarray, ...]:
@@ -49,7 +56,6 @@ def _draws(seed: int = 7) -> tuple[np.ndarray, ...]:
 
 
 _INVERSE, _R, _LOG_C, _B = _draws()
-_MULTIPLIERS = np.random.default_rng(11).integers(1 << 62, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,26 +65,35 @@ def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np
     return hashes, (counts * idf[hashes % np.uint64(IDF_BUCKETS)]).astype(np.float32)
 
 
-def band_codes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def hash_functions(turn: int = 0, least: float = SIMILARITY) -> np.ndarray:
+    """Multipliers of the hash functions, one row per band, for the first or a
+    later sampling.  There are as many bands as ``MISSED`` asks for."""
+    rows = min(ROWS + turn * MORE_ROWS, MOST_ROWS)
+    bands = math.ceil(math.log(MISSED) / math.log(1 - least**rows)) if least < 1 else 1
+    return np.random.default_rng(11 + turn).integers(1 << 62, 1 << 63, (bands, rows), np.uint64) | np.uint64(1)
+
+
+def band_codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray) -> np.ndarray:
     """One 64-bit code per band from the picks of all hash functions."""
+    multipliers = functions.reshape(-1, 1)
     logs = np.log(weights)
-    best, picked, level = np.full(len(_MULTIPLIERS), np.inf, np.float32), np.zeros(len(_MULTIPLIERS), np.uint64), np.zeros(len(_MULTIPLIERS), np.int64)
-    functions = np.arange(len(_MULTIPLIERS))
+    every = np.arange(len(multipliers))
+    best, picked, level = np.full(len(every), np.inf, np.float32), np.zeros(len(every), np.uint64), np.zeros(len(every), np.int64)
     for start in range(0, len(hashes), 256):
         part = hashes[start : start + 256]
-        at = ((part * _MULTIPLIERS[:, None]) >> np.uint64(50)).view(np.int64)
+        at = ((part * multipliers) >> np.uint64(50)).view(np.int64)
         r, b = _R.take(at), _B.take(at)
         t = np.floor(_INVERSE.take(at) * logs[start : start + 256] + b)
         value = _LOG_C.take(at) - r * (t - b)
         least = value.argmin(axis=1)
-        found = value[functions, least]
+        found = value[every, least]
         better = found < best
         best = np.where(better, found, best)
         picked = np.where(better, part[least], picked)
-        level = np.where(better, t[functions, least].astype(np.int64), level)
-    picks = mix(picked + level.astype(np.uint64) * _STEP).reshape(BANDS, ROWS)
-    codes = np.arange(BANDS).astype(np.uint64)
-    for row in range(ROWS):
+        level = np.where(better, t[every, least].astype(np.int64), level)
+    picks = mix(picked + level.astype(np.uint64) * _STEP).reshape(functions.shape)
+    codes = np.arange(len(functions)).astype(np.uint64)
+    for row in range(functions.shape[1]):
         codes = codes * _STEP + picks[:, row]
     return mix(codes).astype(np.int64)
 
@@ -119,7 +134,7 @@ def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
     return (1 + np.log(2 * rows / (rows + frequency))).astype(np.float32)
 
 
-def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, idf: np.ndarray, functions: np.ndarray) -> DataFrame:
     """``doc_id``, ``node`` (a hash of the text, equal for equal texts) and ``bands``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +144,7 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
                 text = value.as_py() or ""
                 hashes, weights = weighted_shingles(text, idf)
                 nodes.append(hashlib.md5(text.encode("utf-8", "surrogatepass")).hexdigest())
-                bands.append(band_codes(hashes, weights) if len(hashes) else [])
+                bands.append(band_codes(hashes, weights, functions) if len(hashes) else [])
             yield pa.record_batch([batch.column(0), pa.array(nodes, pa.string()), pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "node", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id long, node string, bands array<long>")
@@ -189,6 +204,22 @@ def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, leas
     return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
+def _with_a_partner(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose ``node`` isn't in ``wanted``."""
+    value = F.pmod(F.xxhash64("node"), F.lit(FILTER_VALUES)).cast("int")
+    return texts.join(F.broadcast(wanted.select(value.alias("value")).distinct()), value == F.col("value"), "left_semi")
+
+
+def _sharing(signed: DataFrame) -> DataFrame:
+    """``band, node, shared`` for all bands of more than one text, where ``shared``
+    says how much a text shares with others: the size of all its bands together."""
+    bands = materialize(signed.select("node", F.explode("bands").alias("band")), "bands")
+    sizes = materialize(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band_sizes")
+    members = materialize(bands.join(sizes, "band"), "band_members")
+    shared = materialize(members.groupBy("node").agg(F.sum("size").alias("shared")), "shared_texts")
+    return materialize(members.select("band", "node").join(shared, "node"), "band_members")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -197,33 +228,31 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     ``doc_id`` of the class.  Null and empty texts are equal, texts without
     words are alike only if equal, and repeated rows keep their number."""
     idf = inverse_document_frequency(docs)
-    signed = materialize(_signatures(docs, idf), "signatures")
-    texts = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    bands = materialize(texts.select("node", "doc_id", F.explode("bands").alias("band")), "bands")
-    sizes = materialize(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band_sizes")
-    members = materialize(bands.join(sizes, "band"), "band_members")
-    central = materialize(members.groupBy("node").agg(F.sum("size").alias("shared"), F.first("doc_id").alias("doc_id")), "shared_texts")
-    wanted = central.select("node", F.col("doc_id").alias("id"))
+    signed = materialize(_signatures(docs, idf, hash_functions(0, least)), "signatures")
+    texts = materialize(signed.groupBy("node").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct_texts")
+    members = _sharing(texts)
+    wanted = materialize(members.select("node").distinct().join(texts.select("node", "id"), "node"), "shared_texts")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = docs.select(F.col("doc_id").cast("long").alias("id"), F.md5(text).alias("node"), text.alias("text"))
-    known = materialize(known.join(wanted, (known["node"] == wanted["node"]) & known["id"].eqNullSafe(wanted["id"])).select(known["node"], "text").dropDuplicates(["node"]), "compared_texts")
-    members = members.select("band", "node").join(central.select("node", "shared"), "node")
-    links = []
-    while True:
-        members = materialize(members, "band_members")
+    known = _with_a_partner(docs.select(F.col("doc_id").cast("long").alias("id"), F.md5(text).alias("node"), text.alias("text")), wanted)
+    known = known.join(wanted, (known["node"] == wanted["node"]) & known["id"].eqNullSafe(wanted["id"])).select(known["node"], "text")
+    known = materialize(known.dropDuplicates(["node"]), "compared_texts")
+    links, turn = [], 0
+    while not members.isEmpty():
         centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
-        centres = materialize(centres.where("size > 1"), "band_centres")
-        if centres.isEmpty():
-            break
-        grouped = members.join(centres, "band")
+        grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
         pairs = grouped.where("node != centre").select("centre", "node").distinct()
         compared = materialize(_verified(pairs, known, idf, least), "compared")
         links.append(compared.where("alike").select(F.col("centre").alias("src"), F.col("node").alias("dst")))
         left = materialize(grouped.join(compared.where("not alike"), ["centre", "node"]), "unlike_centre")
-        small = left.where(F.col("size") <= SMALL_GROUP).select("band").distinct()
+        small = left.where(F.col("size").between(3, SMALL_GROUP)).select("band").distinct()
         groups = members.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        links.append(materialize(_linked_in_groups(groups.where(F.size("nodes") > 2).select("nodes"), known, idf, least), "group_links"))
-        members = left.where(F.col("size") > SMALL_GROUP).select("band", "node", "shared")
+        links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
+        crowded = materialize(left.where(F.col("size") > SMALL_GROUP).select("node").distinct(), "crowded_texts")
+        if crowded.isEmpty():
+            break
+        turn += 1
+        again = known.join(crowded, "node", "left_semi").select(F.lit(None).cast("long").alias("doc_id"), "text")
+        members = _sharing(_signatures(again, idf, hash_functions(turn, least)))
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     edges = reduce(DataFrame.unionByName, links, docs.sparkSession.createDataFrame([], "src string, dst string"))
     components = materialize(connected_components(nodes, edges).join(nodes, "node"), "copy_components")
