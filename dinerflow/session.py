@@ -64,9 +64,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Used where an intermediate result feeds several branches or iterations:
     it is computed once (``DataFrame.checkpoint`` would compute it twice),
     the lineage is cut, and a lost executor never forces a recomputation
-    from the original input."""
+    from the original input.  Zstandard keeps hashes and digests small on disk."""
     path = job_dir(df.sparkSession, f"_intermediate/{label}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
