@@ -21,16 +21,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _values(text, form: str) -> Column:
+    """The text parsed as the elements of an array, each of type ``form``.
+
+    Spark's parser ignores what follows a complete value.  Within an array, text
+    that holds one valid value gives one element, and any other text doesn't."""
+    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.from_json(wrapped, f"array<{form}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _only_value(text, form: str) -> Column:
+    values = _values(text, form)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def parse_object(text) -> Column:
     """Members of a JSON object as a map of JSON texts; null unless the text is
     a valid JSON object."""
-    return F.from_json(_col(text), OBJECT_TEXT)
+    return _only_value(text, OBJECT_TEXT)
 
 
 def parse_array(text) -> Column:
     """Elements of a JSON array as JSON texts; null unless the text is a valid
     JSON array."""
-    return F.from_json(_col(text), ARRAY_TEXT)
+    return _only_value(text, ARRAY_TEXT)
 
 
 def json_status(text) -> Column:
@@ -39,7 +53,7 @@ def json_status(text) -> Column:
     t = _col(text)
     return (
         F.when(parse_object(t).isNotNull(), F.lit("ok"))
-        .when(F.json_array_length(t).isNotNull() | F.try_parse_json(t).isNotNull(), F.lit("not_object"))
+        .when(F.size(_values(t, "string")) == 1, F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )
 

@@ -66,7 +66,7 @@ def require_columns(df: DataFrame, contract: T.StructType = REVIEW_CONTRACT) ->
     """Raise :class:`ContractError` naming the first missing contract column."""
     missing = missing_columns(df.columns, contract)
     if missing:
-        raise ContractError(f"Missing required column: {missing[0]}")
+        raise ContractError(f"the reviews have no column {missing[0]!r}")
     return df
 
 

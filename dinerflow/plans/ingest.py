@@ -134,9 +134,8 @@ def window_rows(source: DataFrame, start: int) -> DataFrame:
     """Source rows of the window [start, start + 1 day) within 2012, with the
     window's date.  Both ranges are plain comparisons, pushed to the scan."""
     lo, hi = max(start, YEAR_2012_START), min(start + DAY_SECONDS, YEAR_2012_END)
-    day = dt.datetime.fromtimestamp(start, dt.timezone.utc).date().isoformat()
     return source.where((F.col("Time") >= lo) & (F.col("Time") < hi)).select(
-        *SOURCE_COLUMNS, F.lit(day).cast("date").alias("date")
+        *SOURCE_COLUMNS, epoch_to_date(F.lit(start)).alias("date")
     )
 
 

@@ -119,7 +119,9 @@ def transform_groups(spark: SparkSession, groups: list[LandingGroup], out_dir: s
     union, failures = validated_groups(groups)
     if union is None:
         return failures
-    clean = clean_reviews(union).select(*CLEAN_OUTPUT)
+    cleaned = clean_reviews(union)
+    known = [c for c in CLEAN_OUTPUT if c in cleaned.columns]
+    clean = cleaned.select(*known, *(c for c in cleaned.columns if c not in known))
     dates = sorted({str(d) for g in groups if g.frame is not None for d in g.dates} - {str(d) for d, _ in failures})
     # The dates that still have rows are observed during the write (one value
     # per date reaches the driver), so the input is not scanned a second time.
@@ -129,13 +131,17 @@ def transform_groups(spark: SparkSession, groups: list[LandingGroup], out_dir: s
         kept = {str(d) for d in written.get["dates"]}
     except Exception:
         log.exception("combined write failed; retrying date by date")
+        kept = set()
         for d in dates:
+            own = clean.where(F.col("date") == F.lit(d).cast("date"))
             try:
-                overwrite_partitions(clean.where(F.col("date") == F.lit(d).cast("date")), out_dir, "date")
+                if not own.isEmpty():
+                    overwrite_partitions(own, out_dir, "date")
+                    kept.add(d)
             except Exception as exc:
                 failures.append((d, f"write failed: {type(exc).__name__}"))
-        kept = {str(r[0]) for r in clean.select("date").distinct().collect()} if dates else set()
-    emptied = [d for d in dates if d not in kept]
+    failed = {str(d) for d, _ in failures}
+    emptied = [d for d in dates if d not in kept and d not in failed]
     if emptied:
         overwrite_partitions(clean.limit(0), out_dir, "date", emptied=emptied)
     return failures

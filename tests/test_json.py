@@ -91,3 +91,13 @@ def test_split_write_then_flatten_equals_direct(spark, tmp_dir):
     direct = documents_to_listings(d).select(*FLAT_COLUMNS[:-1])
     assert sorted(map(tuple, via_files.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
     assert spark.read.parquet(f"{tmp_dir}/rejected").count() == 0
+
+
+def test_only_valid_json_counts(spark):
+    from dinerflow.functions.jsontext import json_status, parse_array
+
+    texts = ['{"a": 1, "a": 2}', "{'a': 1}", '{"a": NaN}', '{"a": 1} more', '{"a": 1},{"b": 2}', "[1]"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(json_status("t")).collect()] == ["ok", "invalid_json", "invalid_json", "invalid_json", "invalid_json", "not_object"]
+    arrays = spark.createDataFrame([("[1, 2]",), ("[1] x",), ("[1],[2]",)], "t string")
+    assert [r[0] for r in arrays.select(parse_array("t")).collect()] == [["1", "2"], None, None]

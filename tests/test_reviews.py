@@ -16,13 +16,13 @@ CONTRACT_DDL = (
 
 def test_example_rows(spark):
     # The review rows in this module are made up for the tests.
-    base = (1, "P1", "U1", "User 1", 3, 5, 4)
-    df = spark.createDataFrame([(*base, "Good product", "Nice product")], CONTRACT_DDL)
-    assert len(validate(df).columns) == 9
-    r = clean_reviews(validate(spark.createDataFrame([(*base, " Good summary ", "Nice product")], CONTRACT_DDL))).first()
-    assert r.score_normalized == 0.75
-    r = clean_reviews(validate(spark.createDataFrame([(*base, "  Product summary   ", "Nice product")], CONTRACT_DDL))).first()
-    assert (r.Summary, r.Text) == ("Product summary", "Nice product")
+    rows = [
+        (71, "PX-19", "reader-8", "Maren", 0, 2, 2, "   lid leaks", "Soup ran into my bag.  "),
+        (72, "PX-20", "reader-9", "Tomas", 6, 6, 5, "keeps tea hot\u0020\u0020", "Still warm after a night outside."),
+    ]
+    out = {r.Id: r for r in clean_reviews(validate(spark.createDataFrame(rows, CONTRACT_DDL))).collect()}
+    assert (out[71].score_normalized, out[71].Summary, out[71].Text) == (0.25, "lid leaks", "Soup ran into my bag.")
+    assert (out[72].score_normalized, out[72].Summary) == (1.0, "keeps tea hot")
 
 
 def test_cleaning_edge_cases(spark):
@@ -76,7 +76,7 @@ def test_transform_isolates_bad_dates(spark, tmp_dir):
     written = spark.read.parquet(out)
     assert sorted(str(r[0]) for r in written.select("date").distinct().collect()) == ["2012-03-01", "2012-03-03"]
     failures = dict(review_jobs.transform_groups(spark, groups, out))
-    assert failures == {"2012-03-02": "Missing required column: Score"}
+    assert failures == {"2012-03-02": "the reviews have no column 'Score'"}
     assert spark.read.parquet(out).count() == 3
 
 
