@@ -34,6 +34,9 @@ from dinerflow.session import materialize, read_table
 SIMILARITY = 0.8
 #: Picks in a band at first, how many more at each further sampling, and at most.
 ROWS, MORE_ROWS, MOST_ROWS = 4, 4, 12
+#: How often texts are sampled at most.  Texts that still crowd the longest bands
+#: then, unlike every centre they were compared with, count as having no copies.
+TURNS = 6
 #: Chance that two texts of the least similarity share no band.
 MISSED = 0.002
 #: Shingles are counted by hash bucket; a bucket's share of rare ones is taken off.
@@ -173,8 +176,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float)
             columns = zip(*found) if found else [[]] * 3
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], names=["centre", "node", "alike"])
 
-    roles = materialize(members.unionByName(centres), "copy_roles")
-    dealt = roles.join(texts, "node").select("centre", "share", "turn", "node", "text").repartition("centre", "share").sortWithinPartitions("centre", "share", "turn")
+    dealt = members.unionByName(centres).join(texts, "node").select("centre", "share", "turn", "node", "text").repartition("centre", "share").sortWithinPartitions("centre", "share", "turn")
     return dealt.mapInArrow(compare, "centre string, node string, alike boolean")
 
 
@@ -210,14 +212,13 @@ def _with_a_partner(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(wanted.select(value.alias("value")).distinct()), value == F.col("value"), "left_semi")
 
 
-def _sharing(signed: DataFrame) -> DataFrame:
-    """``band, node, shared`` for all bands of more than one text, where ``shared``
-    says how much a text shares with others: the size of all its bands together."""
-    bands = materialize(signed.select("node", F.explode("bands").alias("band")), "bands")
+def _sharing(texts: DataFrame) -> DataFrame:
+    """The ``texts`` (``node``, ``id``, ``bands``) that share a band with others, with
+    those bands only, and ``shared``: the size of all these bands together."""
+    bands = texts.select("node", "id", F.explode("bands").alias("band"))
     sizes = materialize(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band_sizes")
-    members = materialize(bands.join(sizes, "band"), "band_members")
-    shared = materialize(members.groupBy("node").agg(F.sum("size").alias("shared")), "shared_texts")
-    return materialize(members.select("band", "node").join(shared, "node"), "band_members")
+    own = bands.join(sizes, "band").groupBy("node", "id").agg(F.sum("size").alias("shared"), F.collect_list("band").alias("bands"))
+    return materialize(own, "shared_texts")
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -229,36 +230,37 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     words are alike only if equal, and repeated rows keep their number."""
     idf = inverse_document_frequency(docs)
     signed = materialize(_signatures(docs, idf, hash_functions(0, least)), "signatures")
-    texts = materialize(signed.groupBy("node").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct_texts")
-    members = _sharing(texts)
-    wanted = materialize(members.select("node").distinct().join(texts.select("node", "id"), "node"), "shared_texts")
+    texts = materialize(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "distinct_texts")
+    sharing = _sharing(texts.select("node", F.coalesce("doc_id", F.lit(-1)).alias("id"), "bands"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    known = _with_a_partner(docs.select(F.col("doc_id").cast("long").alias("id"), F.md5(text).alias("node"), text.alias("text")), wanted)
-    known = known.join(wanted, (known["node"] == wanted["node"]) & known["id"].eqNullSafe(wanted["id"])).select(known["node"], "text")
-    known = materialize(known.dropDuplicates(["node"]), "compared_texts")
-    links, turn = [], 0
-    while not members.isEmpty():
+    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.md5(text).alias("node"), text.alias("text"))
+    known = _with_a_partner(known, sharing).join(sharing.select("node", "id"), ["node", "id"]).dropDuplicates(["node", "id"])
+    known = materialize(known.select("node", "text"), "compared_texts")
+    links = []
+    for turn in range(1, TURNS + 1):
+        members = sharing.select("node", "shared", F.explode("bands").alias("band"))
         centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
         grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
         pairs = grouped.where("node != centre").select("centre", "node").distinct()
         compared = materialize(_verified(pairs, known, idf, least), "compared")
         links.append(compared.where("alike").select(F.col("centre").alias("src"), F.col("node").alias("dst")))
         left = materialize(grouped.join(compared.where("not alike"), ["centre", "node"]), "unlike_centre")
-        small = left.where(F.col("size").between(3, SMALL_GROUP)).select("band").distinct()
-        groups = members.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
-        crowded = materialize(left.where(F.col("size") > SMALL_GROUP).select("node").distinct(), "crowded_texts")
-        if crowded.isEmpty():
+        in_small, in_crowded = F.col("size").between(3, SMALL_GROUP), F.col("size") > SMALL_GROUP
+        some_small, some_crowded = left.agg(F.max(in_small), F.max(in_crowded)).first()
+        if some_small:
+            small = left.where(in_small).select("band").distinct()
+            groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+            links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
+        if not some_crowded or turn == TURNS:
             break
-        turn += 1
-        again = known.join(crowded, "node", "left_semi").select(F.lit(None).cast("long").alias("doc_id"), "text")
-        members = _sharing(_signatures(again, idf, hash_functions(turn, least)))
-    nodes = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    edges = reduce(DataFrame.unionByName, links, docs.sparkSession.createDataFrame([], "src string, dst string"))
-    components = materialize(connected_components(nodes, edges).join(nodes, "node"), "copy_components")
+        again = known.join(left.where(in_crowded).select("node").distinct(), "node").select(F.lit(-1).alias("doc_id"), "text")
+        signatures = materialize(_signatures(again, idf, hash_functions(turn, least)), "signatures")
+        sharing = _sharing(signatures.withColumnRenamed("doc_id", "id"))
+    edges = reduce(DataFrame.unionByName, links)
+    components = materialize(connected_components(texts, edges).join(texts.select("node", "doc_id"), "node"), "copy_components")
     smallest = materialize(components.groupBy("component").agg(F.min("doc_id").alias("class_id")), "copy_classes")
     classes = components.join(smallest, "component").select("node", "class_id")
-    return signed.select("doc_id", "node").join(materialize(classes, "text_classes"), "node").select("doc_id", "class_id")
+    return signed.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
