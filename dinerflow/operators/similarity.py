@@ -23,7 +23,7 @@ TOKEN_PATTERN = "[\\p{L}\\p{N}]+"
 def token_set(text) -> Column:
     """Distinct lower-cased maximal runs of Unicode letters and digits."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.array_distinct(F.regexp_extract_all(F.lower(t), F.lit(TOKEN_PATTERN), F.lit(0)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), F.lit(0)), F.lower))
 
 
 def minhash_bands(sets: DataFrame, id_col: str, tokens_col: str, bands: int, rows: int) -> DataFrame:
@@ -62,10 +62,7 @@ def near_duplicate_pairs(
     ).where(F.size("tokens") >= min_tokens)
     # Token sets are used by several branches below: tokenise once and keep
     # the result in the shared checkpoint folder (this also cuts the lineage).
-    keyed = toks.withColumn("set_key", F.xxhash64(F.col("tokens"))).withColumn(
-        "set_key", F.concat_ws(":", F.col("set_key").cast("string"), F.size("tokens").cast("string"))
-    )
-    keyed = materialize(keyed, "token_sets")
+    keyed = materialize(toks.withColumn("set_key", F.sha2(F.array_join("tokens", " "), 256)), "token_sets")
     # One representative per distinct token set (the smallest id).
     reps = keyed.groupBy("set_key").agg(F.min("id").alias("rep"), F.first("tokens").alias("tokens"))
     reps = materialize(reps, "token_set_representatives")
