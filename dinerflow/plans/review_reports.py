@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dinerflow.functions.epoch import epoch_month, epoch_to_date
 from dinerflow.functions.text import text_key, word_count
 from dinerflow.operators.reviews import REVIEW_DEFAULTS, valid_score
-from dinerflow.session import read_table
+from dinerflow.session import materialize, read_table
 
 SOURCE = "review_source"
 
@@ -87,7 +87,7 @@ FROM review_source WHERE Score BETWEEN 1 AND 5 AND UserId IS NOT NULL GROUP BY U
 """
 
 
-def reviewer_score_bias(spark: SparkSession, base_dir: str, min_reviews: int = 3) -> DataFrame:
+def reviewer_score_bias(spark: SparkSession, base_dir: str, min_reviews: int = 1) -> DataFrame:
     """Per reviewer, how their scores compare with everyone else's on the
     same products: compared reviews, their mean score, the mean score other
     reviewers gave those products (each product weighted by the reviewer's
@@ -96,14 +96,15 @@ def reviewer_score_bias(spark: SparkSession, base_dir: str, min_reviews: int = 3
 
     Reviews are first summed per (reviewer, product) and per product, both
     combined map-side; the one join brings each pair its product's sums, so
-    excluding the reviewer's own reviews is a subtraction.  A product with a
-    great many reviewers makes a large join partition on one side only (the
-    product side has one row per key), which adaptive execution splits."""
+    excluding the reviewer's own reviews is a subtraction.  The sums are written
+    out before the join, so that adaptive execution can split the partition of a
+    product with a great many reviewers."""
     df = _valid(spark, base_dir).where(F.col("UserId").isNotNull() & F.col("ProductId").isNotNull())
     pairs = df.groupBy("UserId", "ProductId").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("Score").cast("long")).alias("s")
     )
-    products = pairs.groupBy("ProductId").agg(F.sum("n").alias("pn"), F.sum("s").alias("ps"))
+    pairs = materialize(pairs, "reviewer_products")
+    products = materialize(pairs.groupBy("ProductId").agg(F.sum("n").alias("pn"), F.sum("s").alias("ps")), "product_scores")
     others = (F.col("ps") - F.col("s")) / (F.col("pn") - F.col("n"))
     compared = pairs.join(products, "ProductId").where(F.col("pn") > F.col("n"))
     per = compared.groupBy("UserId").agg(
@@ -125,7 +126,7 @@ prod AS (SELECT ProductId, sum(n) AS pn, sum(s) AS ps FROM pairs GROUP BY 1),
 j AS (SELECT UserId, n, s, (ps - s) / (pn - n) AS om FROM pairs JOIN prod USING (ProductId) WHERE pn > n),
 u AS (SELECT UserId, CAST(sum(n) AS BIGINT) AS reviews, sum(s) / sum(n) AS avg_score,
              sum(n * om) / sum(n) AS avg_others_score FROM j GROUP BY UserId)
-SELECT UserId, reviews, avg_score, avg_others_score, avg_score - avg_others_score AS bias FROM u WHERE reviews >= 3
+SELECT UserId, reviews, avg_score, avg_others_score, avg_score - avg_others_score AS bias FROM u
 """
 
 
