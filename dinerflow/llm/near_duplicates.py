@@ -11,12 +11,14 @@ most bands with others is the centre, and the others are compared with it alone,
 so a group of copies costs one comparison per copy and not one per pair.  Where
 some turn out unlike the centre, a small group is then compared in full, within
 one task.  In a large group, such as texts that share a common passage, those left
-over are sampled again with longer bands, which only more similar texts share.
+over are sampled again with ever longer bands, which only more similar texts share,
+until no large group is left.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -32,11 +34,11 @@ from dinerflow.operators.graph import connected_components
 from dinerflow.session import materialize, read_table
 
 SIMILARITY = 0.8
-#: Picks in a band at first, how many more at each further sampling, and at most.
-ROWS, MORE_ROWS, MOST_ROWS = 4, 4, 12
-#: How often texts are sampled at most.  Texts that still crowd the longest bands
-#: then, unlike every centre they were compared with, count as having no copies.
-TURNS = 6
+#: Picks in a band at first, and about how many times more bands each further
+#: sampling has; the bands grow longer accordingly.
+ROWS, MORE_BANDS = 4, 6
+#: Hash functions applied to a text at once, which bounds a task's memory.
+FUNCTIONS = 1 << 10
 #: Chance that two texts of the least similarity share no band.
 MISSED = 0.002
 #: Shingles are counted by hash bucket; a bucket's share of rare ones is taken off.
@@ -71,13 +73,18 @@ def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np
 def hash_functions(turn: int = 0, least: float = SIMILARITY) -> np.ndarray:
     """Multipliers of the hash functions, one row per band, for the first or a
     later sampling.  There are as many bands as ``MISSED`` asks for."""
-    rows = min(ROWS + turn * MORE_ROWS, MOST_ROWS)
+    rows = ROWS + turn * round(-math.log(MORE_BANDS) / math.log(min(least, 0.9)))
     bands = math.ceil(math.log(MISSED) / math.log(1 - least**rows)) if least < 1 else 1
     return np.random.default_rng(11 + turn).integers(1 << 62, 1 << 63, (bands, rows), np.uint64) | np.uint64(1)
 
 
 def band_codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray) -> np.ndarray:
     """One 64-bit code per band from the picks of all hash functions."""
+    step = max(1, FUNCTIONS // functions.shape[1])
+    return np.concatenate([_codes(hashes, weights, functions[i : i + step], i) for i in range(0, len(functions), step)])
+
+
+def _codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray, first: int) -> np.ndarray:
     multipliers = functions.reshape(-1, 1)
     logs = np.log(weights)
     every = np.arange(len(multipliers))
@@ -95,7 +102,7 @@ def band_codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray) -
         picked = np.where(better, part[least], picked)
         level = np.where(better, t[every, least].astype(np.int64), level)
     picks = mix(picked + level.astype(np.uint64) * _STEP).reshape(functions.shape)
-    codes = np.arange(len(functions)).astype(np.uint64)
+    codes = np.arange(first, first + len(functions)).astype(np.uint64)
     for row in range(functions.shape[1]):
         codes = codes * _STEP + picks[:, row]
     return mix(codes).astype(np.int64)
@@ -237,7 +244,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     known = _with_a_partner(known, sharing).join(sharing.select("node", "id"), ["node", "id"]).dropDuplicates(["node", "id"])
     known = materialize(known.select("node", "text"), "compared_texts")
     links = []
-    for turn in range(1, TURNS + 1):
+    for turn in itertools.count(1):
         members = sharing.select("node", "shared", F.explode("bands").alias("band"))
         centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
         grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
@@ -251,7 +258,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
             small = left.where(in_small).select("band").distinct()
             groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
             links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
-        if not some_crowded or turn == TURNS:
+        if not some_crowded:
             break
         again = known.join(left.where(in_crowded).select("node").distinct(), "node").select(F.lit(-1).alias("doc_id"), "text")
         signatures = materialize(_signatures(again, idf, hash_functions(turn, least)), "signatures")

@@ -172,6 +172,20 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_with_a_common_passage(spark):
+    rng = np.random.default_rng(3)
+    passage = [f"shared{i}" for i in range(120)]
+    texts = [" ".join([*passage, *(f"own{n}" for n in rng.integers(0, 10**9, 40))]) for _ in range(150)]
+    texts += [f"{t} one more" for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    idf = near_duplicates.inverse_document_frequency(docs)
+    weighted = [near_duplicates.weighted_shingles(t, idf) for t in texts]
+    alike = {(a, b) for a in range(len(texts)) for b in range(a) if near_duplicates.similarity(weighted[a], weighted[b]) >= near_duplicates.SIMILARITY}
+    assert alike == {(150 + i, i) for i in range(20)}
+    assert {(a, b) for a in classes for b in range(a) if classes[a] == classes[b]} == alike
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(prose(5).upper().split()[20:60])), (2, prose(777, 40)), (3, None), (4, "")], "item_id long, text string")
     found = [(r.doc_id, r.item_id, r.start_word) for r in decontamination.find_passages(docs, items).collect()]
