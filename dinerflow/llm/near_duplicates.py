@@ -12,7 +12,9 @@ so a group of copies costs one comparison per copy and not one per pair.  Where
 some turn out unlike the centre, a small group is then compared in full, within
 one task.  In a large group, such as texts that share a common passage, those left
 over are sampled again with ever longer bands, which only more similar texts share,
-until no large group is left.
+until no large group is left.  Texts that are like the centre go with them if they
+can be like one left over: one minus the similarity is a metric, so the
+similarities to the centre rule out most.
 """
 
 from __future__ import annotations
@@ -160,9 +162,8 @@ def _signatures(docs: DataFrame, idf: np.ndarray, functions: np.ndarray) -> Data
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id long, node string, bands array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Pairs of ``centre`` and ``node`` with ``alike``: whether their similarity
-    reaches ``least``.
+def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Pairs of ``centre`` and ``node`` with their ``similarity``.
 
     The texts around one centre are dealt over as many tasks as their number
     asks for, each with a copy of the centre's text, which is read first."""
@@ -179,12 +180,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float)
                 if turn == 0:
                     centre, own = name, shingles
                 elif name == centre:
-                    found.append((name, node, similarity(own, shingles) >= least))
+                    found.append((name, node, similarity(own, shingles)))
             columns = zip(*found) if found else [[]] * 3
-            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], names=["centre", "node", "alike"])
+            yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))], names=["centre", "node", "similarity"])
 
     dealt = members.unionByName(centres).join(texts, "node").select("centre", "share", "turn", "node", "text").repartition("centre", "share").sortWithinPartitions("centre", "share", "turn")
-    return dealt.mapInArrow(compare, "centre string, node string, alike boolean")
+    return dealt.mapInArrow(compare, "centre string, node string, similarity double")
 
 
 def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -213,6 +214,17 @@ def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, leas
     return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
+def _near_the_rest(compared: DataFrame, left: DataFrame, least: float) -> DataFrame:
+    """The ``node`` of every text like its centre that can also be like a text of
+    ``left``, which is unlike the same centre.
+
+    By the triangle inequality, two texts whose similarities to the centre differ
+    by more than ``1 - least`` are not alike."""
+    closest = materialize(left.groupBy("centre").agg(F.max("similarity").alias("closest")), "closest_left")
+    within = F.col("similarity") <= F.col("closest") + (1 - least + 1e-6)
+    return compared.where(F.col("similarity") >= least).join(closest, "centre").where(within).select("node")
+
+
 def _with_a_partner(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``texts`` without most of the rows whose ``node`` isn't in ``wanted``."""
     value = F.pmod(F.xxhash64("node"), F.lit(FILTER_VALUES)).cast("int")
@@ -249,9 +261,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
         grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
         pairs = grouped.where("node != centre").select("centre", "node").distinct()
-        compared = materialize(_verified(pairs, known, idf, least), "compared")
-        links.append(compared.where("alike").select(F.col("centre").alias("src"), F.col("node").alias("dst")))
-        left = materialize(grouped.join(compared.where("not alike"), ["centre", "node"]), "unlike_centre")
+        compared = materialize(_compared(pairs, known, idf), "compared")
+        alike = F.col("similarity") >= least
+        links.append(compared.where(alike).select(F.col("centre").alias("src"), F.col("node").alias("dst")))
+        left = materialize(grouped.join(compared.where(~alike), ["centre", "node"]), "unlike_centre")
         in_small, in_crowded = F.col("size").between(3, SMALL_GROUP), F.col("size") > SMALL_GROUP
         some_small, some_crowded = left.agg(F.max(in_small), F.max(in_crowded)).first()
         if some_small:
@@ -260,7 +273,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
             links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
         if not some_crowded:
             break
-        again = known.join(left.where(in_crowded).select("node").distinct(), "node").select(F.lit(-1).alias("doc_id"), "text")
+        crowded = left.where(in_crowded)
+        again = crowded.select("node").unionByName(_near_the_rest(compared, crowded, least)).distinct()
+        again = known.join(again, "node").select(F.lit(-1).alias("doc_id"), "text")
         signatures = materialize(_signatures(again, idf, hash_functions(turn, least)), "signatures")
         sharing = _sharing(signatures.withColumnRenamed("doc_id", "id"))
     edges = reduce(DataFrame.unionByName, links)

@@ -186,6 +186,23 @@ def test_near_duplicates_among_texts_with_a_common_passage(spark):
     assert {(a, b) for a in classes for b in range(a) if classes[a] == classes[b]} == alike
 
 
+def test_near_duplicates_linked_through_a_member_of_a_large_group(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words, f"copy{i}"]) for i in range(100)]
+    for i in range(20):
+        shorter = [*words[:-6], f"short{i}"]
+        texts += [" ".join(shorter), " ".join([*(f"own{i}n{n}" for n in range(15)), *shorter[15:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_duplicates.inverse_document_frequency(docs)
+    weighted = [near_duplicates.weighted_shingles(t, idf) for t in texts]
+    for i in range(100, 140, 2):
+        assert near_duplicates.similarity(weighted[i], weighted[i + 1]) >= near_duplicates.SIMILARITY
+        others = weighted[:i] + weighted[i + 2 :]
+        assert max(near_duplicates.similarity(weighted[i + 1], w) for w in others) < near_duplicates.SIMILARITY
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [i for i in range(140) if classes[i] != 0] == []
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(prose(5).upper().split()[20:60])), (2, prose(777, 40)), (3, None), (4, "")], "item_id long, text string")
     found = [(r.doc_id, r.item_id, r.start_word) for r in decontamination.find_passages(docs, items).collect()]
