@@ -3,6 +3,8 @@
 Both tokenizers cut a text at white space before anything else, so the ids of a
 stretch between spaces don't depend on the rest of the text.  They are worked
 out once per stretch and task, and kept as bytes (unsigned 32-bit little-endian).
+Tokens added to a vocabulary, such as ``<|endoftext|>``, are cut out before that.
+Texts that contain one are left to the tokenizers library.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import os
 import re
 import sys
 from array import array
-from functools import cache
+from functools import cache, cached_property
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -43,18 +45,30 @@ def _packed(ids: list[int]) -> bytes:
     return packed.tobytes()
 
 
+def _added_tokens(vocabulary: dict) -> re.Pattern:
+    """Matches the added tokens of a vocabulary file, or nothing if it has none."""
+    return re.compile("|".join(re.escape(t["content"]) for t in vocabulary["added_tokens"]) or "(?!)")
+
+
 class ByteTokens:
     """Ids of a byte-level BPE vocabulary file in which spaces belong to the next word."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        self.path, self.added, vocabulary = path, _added_tokens(content), content["model"]["vocab"]
         byte = {ord(c): b for b, c in _printable_bytes().items()}
         ranks = {bytes(byte[ord(c)] for c in token): i for token, i in vocabulary.items() if all(ord(c) in byte for c in token) and not token.startswith("<|")}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.memo = Memo(lambda run: _packed(self.encoding.encode_ordinary(" " + run)))
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> bytes:
+        if self.added.search(text):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         runs = _AFTER_WORD.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
         if runs[0]:
             runs[0] = _packed(self.encoding.encode_ordinary(runs[0]))
@@ -67,7 +81,7 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = _added_tokens(json.loads(self.tokenizer.to_str()))
         self.model = self.tokenizer.model
         self.mapped = str.maketrans({chr(b): c for b, c in _printable_bytes().items()})
         self.pieces, self.memo = Memo(self._piece), Memo(self._run)
@@ -84,7 +98,7 @@ class WordTokens:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        if _SEPARATOR.search(text):
+        if _SEPARATOR.search(text) or self.added.search(text):
             return self._whole(text)
         return b"".join(map(self.memo.__getitem__, text.split()))
 

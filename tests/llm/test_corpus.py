@@ -116,6 +116,7 @@ def test_tokens_equal_the_library():
 
     r = random.Random(2)
     texts = [prose(1), "", *("".join(r.choices("ab C'sé\n\t .,_²½1\x1c\xa0Σİ🙂", k=r.randint(1, 30))) for _ in range(2000))]
+    texts += ["a <|endoftext|> b", "<|startoftext|>Word<|endoftext|><|endoftext|>\n", "a<|ENDOFTEXT|> <|endoftext| >", prose(2) + " <|endoftext|>" + prose(3)]
     for make, name in ((byte_tokens, "byte_bpe_50k.json"), (word_tokens, "word_bpe_49k.json")):
         expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
         assert [np.frombuffer(make(tokenizer_file(name)).encode(t), "<u4").tolist() for t in texts] == [e.ids for e in expected]
