@@ -1,10 +1,11 @@
 """Licence scan: find known licence notices in documents.
 
-Winnowed fingerprints of the templates (the smallest hash of every few runs of
-three words) form an inverted index.  A document's runs of three words are
-looked up in it.  Each template hit along about one diagonal is then aligned
-with the document word by word within a narrow band, which gives the share of
-the template found and where it lies, in spite of changed or missing words.
+All runs of three words of the templates form an inverted index, in which a
+document's runs are looked up.  Templates so short that the changed words a notice
+may have could break every run of three are indexed by shorter runs.  Each template
+hit along about one diagonal is then aligned with the document word by word within
+a narrow band, which gives the share of the template found and where it lies, in
+spite of changed or missing words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from dinerflow.llm.words import shingle_hashes, word_hashes
 from dinerflow.session import read_table
 
-RUN, WINDOW, BAND = 3, 4, 8
+RUN, BAND = 3, 8
 
 #: Notices that authors put on their work, with SPDX identifiers.
 TEMPLATES = (
@@ -44,13 +45,11 @@ TEMPLATES = (
 )
 
 
-def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """Positions of the smallest hash of every ``window`` neighbours."""
-    window = min(window, len(hashes))
-    if not window:
-        return np.empty(0, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+def run_length(words: int, least: float) -> int:
+    """How many words in a row, up to ``RUN``, are sure to be unchanged in a notice
+    that keeps the share ``least`` of its template's ``words``."""
+    changed = int(words * (1 - least) + 1e-9)
+    return max(1, min(RUN, -(-(words - changed) // (changed + 1))))
 
 
 def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -76,30 +75,34 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
 
 
 class LicenceIndex:
-    """The inverted index from fingerprints to places in templates."""
+    """The inverted indexes, one per length of run, from runs to places in templates."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8):
         self.names, self.least = [name for name, _ in templates], least
         self.words = [word_hashes(text) for _, text in templates]
-        self.places = defaultdict(list)
+        indexes = defaultdict(lambda: defaultdict(list))
         for t, words in enumerate(self.words):
-            hashes = shingle_hashes(words, RUN)
-            for at in winnow(hashes).tolist():
-                self.places[int(hashes[at])].append((t, at))
-        self.known = np.array(sorted(self.places), np.uint64)
-        self.maybe = np.zeros(1 << 16, bool)
-        self.maybe[self.known & np.uint64(0xFFFF)] = True
+            size = run_length(len(words), least)
+            for at, run in enumerate(shingle_hashes(words, size).tolist()):
+                indexes[size][run].append((t, at))
+        self.indexes = []
+        for size, places in indexes.items():
+            known, maybe = np.array(sorted(places), np.uint64), np.zeros(1 << 16, bool)
+            maybe[known & np.uint64(0xFFFF)] = True
+            self.indexes.append((size, dict(places), known, maybe))
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
         """Licence, matched share and code point span of every notice in a text.
         Where notices overlap, the one with more matching words counts."""
         words = word_hashes(text)
-        if len(words) < RUN:
-            return []
-        hashes = shingle_hashes(words, RUN)
-        at = np.flatnonzero(self.maybe[hashes & np.uint64(0xFFFF)])
-        at = at[np.isin(hashes[at], self.known)]
-        diagonals = {(t, (i - place) // BAND) : i - place for i in at.tolist() for t, place in self.places[int(hashes[i])]}
+        diagonals = {}
+        for size, places, known, maybe in self.indexes:
+            if len(words) < size:
+                continue
+            hashes = shingle_hashes(words, size)
+            at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
+            at = at[np.isin(hashes[at], known)]
+            diagonals |= {(t, (i - place) // BAND): i - place for i in at.tolist() for t, place in places[int(hashes[i])]}
         found = []
         for (t, _), shift in diagonals.items():
             matched, first, last = align(self.words[t], words, shift)

@@ -222,6 +222,19 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licences_with_as_many_changed_words_as_allowed():
+    index, missed = licences.LicenceIndex(), []
+    for _, template in licences.TEMPLATES:
+        words = template.split()
+        most = len(words) // 5
+        for first in range(len(words) // most):
+            changed = range(first, len(words), len(words) // most)[:most]
+            text = " ".join("changed" if i in changed else w for i, w in enumerate(words))
+            if not index.find(f"{prose(1)} {text} {prose(2)}"):
+                missed.append(text)
+    assert missed == []
+
+
 def test_fingerprints(docs, empty):
     got = syncmers.fingerprint_documents(docs).collect()
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
