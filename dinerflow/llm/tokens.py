@@ -30,7 +30,7 @@ _LATIN = re.compile("[!-~¡-±´-¸º»¿-ſ]+")
 _PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|[0-9]|(?:[^\w\s]|_)+")
 
 
-def _printable_bytes() -> dict[int, str]:
+def printable_bytes() -> dict[int, str]:
     """The characters that stand for bytes in the vocabulary files: printable
     Latin-1 characters for themselves, the rest from U+0100 on, in order."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -57,7 +57,7 @@ class ByteTokens:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         self.path, self.added, vocabulary = path, _added_tokens(content), content["model"]["vocab"]
-        byte = {ord(c): b for b, c in _printable_bytes().items()}
+        byte = {ord(c): b for b, c in printable_bytes().items()}
         ranks = {bytes(byte[ord(c)] for c in token): i for token, i in vocabulary.items() if all(ord(c) in byte for c in token) and not token.startswith("<|")}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.memo = Memo(lambda run: _packed(self.encoding.encode_ordinary(" " + run)))
@@ -83,7 +83,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.added = _added_tokens(json.loads(self.tokenizer.to_str()))
         self.model = self.tokenizer.model
-        self.mapped = str.maketrans({chr(b): c for b, c in _printable_bytes().items()})
+        self.mapped = str.maketrans({chr(b): c for b, c in printable_bytes().items()})
         self.pieces, self.memo = Memo(self._piece), Memo(self._run)
 
     def _piece(self, piece: str) -> bytes:
