@@ -1,27 +1,20 @@
 """Align the tokens that two tokenizers cut the same text into.
 
-Token A comes from a byte-level BPE file of the tokenizers library, token B from a
-sentencepiece model.  Both libraries report the characters that a token covers.
-In text of single-byte characters these are the places where tokens end.  Where a
-character takes several bytes, several tokens can lie within it (also sentencepiece's
-byte tokens ``<0xHH>``), and the decoded bytes of the tokens tell where each ends.
+Token A comes from a byte-level BPE vocabulary file, token B from a sentencepiece
+model.  The decoded bytes of the tokens tell where each ends in the text's UTF-8 form,
+also where a character of several bytes is spread over several tokens, such as
+sentencepiece's byte tokens ``<0xHH>``.
 
 Places where tokens of both kinds end cut a text into groups.  Two tokens are linked
 if their bytes overlap, and the whole corpus is counted for how often each pair of
 ids is linked, which shows the usual counterpart of an id.
-
-No token of either kind reaches across the start of a space that follows another
-character.  Texts are cut there, and each stretch is aligned once per task.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -29,109 +22,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from dinerflow.llm.tokens import printable_bytes, tokenizer_file
-from dinerflow.llm.words import Memo
+from dinerflow.llm.tokens import byte_tokens, tokenizer_file
 from dinerflow.session import materialize, read_table
 
 #: Pairs of ids, the most frequent ones, whose counts every task holds (16 MB).
 #: The counts of all others are joined.
 FREQUENT_PAIRS = 1 << 20
-#: Stretches remembered per task, and the longest one worth remembering.
-REMEMBERED, LONGEST = 100_000, 80
-_AFTER_WORD = re.compile(r"(?<=\S) ")
-
+#: Pairs of single texts that a task adds up at once, and distinct ones that it keeps
+#: before it passes them on.
+WAITING, KEPT = 1 << 20, 1 << 21
 
-class Alignment(NamedTuple):
-    """The tokens of one stretch of text: ``pairs`` holds A id * 2^32 + B id of each link."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: np.ndarray
-    groups: str
-
-
-class Aligner:
-    """Aligns stretches of text; ``None`` stands for one that a tokenizer changes."""
+class Vocabularies:
+    """The tokens of both files, as bytes and as lengths by id."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        self.a, self.b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.a.encode_special_tokens = True
-        byte = {c: b for b, c in printable_bytes().items()}
-        self.a_bytes = {i: bytes(byte.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        self.a, self.b = byte_tokens(byte_file).encoding, SentencePieceProcessor(model_file=piece_file)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.memo = Memo(self._align, REMEMBERED)
-
-    def stretches(self, text: str) -> list[str]:
-        """``text`` cut at spaces; each stretch follows one more space."""
-        runs = _AFTER_WORD.split(text)
-        if len(runs) > 1 and not runs[-1]:
-            runs[-2:] = [runs[-2] + " "]
-        return runs
-
-    def align(self, text: str | None) -> tuple[list[str], list[Alignment]]:
-        """The stretches of a text and their alignments; none if the text is empty or
-        the tokens don't give back its bytes."""
-        runs = self.stretches(text) if text else []
-        found = [self.memo[run] if len(run) <= LONGEST else self._align(run) for run in runs]
-        return ([], []) if None in found else (runs, found)
-
-    def _align(self, run: str) -> Alignment | None:
-        text = " " + run
-        encoded, pieces = self.a.encode(text, add_special_tokens=False), self.b.encode(run, return_type="proto").pieces
-        a, b = encoded.ids, [p.id for p in pieces]
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == text.encode("utf-8", "surrogatepass"):
-            return None
-        if text.isascii():
-            a_ends, b_ends = [end for _, end in encoded.offsets], [p.end + 1 for p in pieces]
-        else:
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        pairs, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(a):
-            pairs.append(a[i] << 32 | b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i, j = i + (a_end <= b_end), j + (b_end <= a_end)
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-        return Alignment(len(a), len(b), len(groups), np.array(pairs, np.int64), ";".join(groups))
+        self.b_lengths = np.array([len(p) for p in self.b_bytes])
+        self.a_lengths = np.zeros(self.a.n_vocab, np.int64)
+        for token in self.a.token_byte_values():
+            self.a_lengths[self.a.encode_single_token(token)] = len(token)
+        size = max(self.a.n_vocab, len(pieces))
+        self.digits = np.array([str(i) for i in range(size)], f"S{len(str(size - 1))}").view(np.uint8).reshape(size, -1)
+
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of A and B of a text with a space before it; none if the text is
+        empty or a tokenizer changes it."""
+        if text:
+            ids = self.b.encode(text)
+            if b"".join(map(self.b_bytes.__getitem__, ids)) == (" " + text).encode("utf-8", "surrogatepass"):
+                return np.array(self.a.encode_ordinary(" " + text), np.uint32), np.array(ids, np.uint32)
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
 
 
 @cache
-def aligner(byte_file: str, piece_file: str) -> Aligner:
-    """The aligner of two files, loaded once per Python process."""
-    return Aligner(byte_file, piece_file)
+def vocabularies(byte_file: str, piece_file: str) -> Vocabularies:
+    """Both vocabularies, loaded once per Python process."""
+    return Vocabularies(byte_file, piece_file)
 
 
-def _added(times: Counter, aligned: Aligner) -> pa.RecordBatch:
-    """The links of all counted stretches, summed by pair of ids."""
-    found = [(aligned.memo[run] if len(run) <= LONGEST else aligned._align(run)).pairs for run in times]
-    pairs = np.concatenate(found) if found else np.empty(0, np.int64)
-    weights = np.repeat(np.fromiter(times.values(), np.int64, len(times)), [len(p) for p in found])
-    order = np.argsort(pairs)
-    distinct, first = np.unique(pairs[order], return_index=True)
-    totals = np.add.reduceat(weights[order], first) if len(first) else weights
-    return pa.record_batch([pa.array(distinct), pa.array(totals)], names=["pair", "n"])
+class Alignment(NamedTuple):
+    """Links as A id * 2^32 + B id, and how many tokens precede the end of each group."""
 
+    pairs: np.ndarray
+    a_before: np.ndarray
+    b_before: np.ndarray
+
+
+def align(a: np.ndarray, b: np.ndarray, known: Vocabularies) -> Alignment:
+    """Link the tokens of one text.  Between two neighbouring token ends, of either
+    kind, lie one token of A and one of B, and no two such places have the same two."""
+    a_ends, b_ends = known.a_lengths[a].cumsum(), known.b_lengths[b].cumsum()
+    ends = np.zeros(a_ends[-1] + 1 if len(a) else 0, np.uint8)
+    ends[a_ends] = 1
+    ends[b_ends] += 2
+    kinds = ends[ends > 0]
+    a_ended, b_ended = (kinds & 1).cumsum(dtype=np.int64), (kinds >> 1).cumsum(dtype=np.int64)
+    pairs = a[a_ended - (kinds & 1)].astype(np.int64) << 32 | b[b_ended - (kinds >> 1)]
+    both = kinds == 3
+    return Alignment(pairs, a_ended[both], b_ended[both])
+
+
+def groups_text(a: np.ndarray, b: np.ndarray, found: Alignment, known: Vocabularies) -> bytes:
+    """The groups like ``a1,a2|b1;a3|b2,b3``."""
+    if not len(a):
+        return b""
+    a_sizes, b_sizes = np.diff(found.a_before, prepend=0), np.diff(found.b_before, prepend=0)
+    a_at = np.arange(len(a)) + np.repeat(found.b_before - b_sizes, a_sizes)
+    b_at = np.arange(len(b)) + np.repeat(found.a_before, b_sizes)
+    written = np.empty((len(a) + len(b), 1 + known.digits.shape[1]), np.uint8)
+    written[:, 0] = ord(",")
+    written[a_at[found.a_before - a_sizes], 0] = ord(";")
+    written[b_at[found.b_before - b_sizes], 0] = ord("|")
+    written[a_at, 1:], written[b_at, 1:] = known.digits[a], known.digits[b]
+    return written[written > 0].tobytes()[1:]
+
+
+def _summed(pairs: Sequence[np.ndarray], numbers: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs in ascending order with their added numbers."""
+    joined = np.concatenate(pairs)
+    order = np.argsort(joined)
+    distinct, first = np.unique(joined[order], return_index=True)
+    return distinct, np.add.reduceat(np.concatenate(numbers)[order], first) if len(first) else np.empty(0, np.int64)
+
+
+def _ids(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for a, b in zip(batch.column("a"), batch.column("b")):
+        yield np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
+
+
+def encode_twice(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+    """``doc_id`` and the ids of both tokenizers (``a``, ``b``: unsigned 32-bit) of every row."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabularies(byte_file, piece_file)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.slice(start, 1000)
+                ids = [known.encode(text.as_py()) for text in part.column(1)]
+                yield pa.record_batch([part.column(0), *(pa.array([pair[i].tobytes() for pair in ids], pa.binary()) for i in (0, 1))], names=["doc_id", "a", "b"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, a binary, b binary")
 
-def linked_pairs(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+
+def linked_pairs(encoded: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """``pair`` (A id * 2^32 + B id) and ``n``: how many links of the corpus hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned, times = aligner(byte_file, piece_file), Counter()
+        known, none = vocabularies(byte_file, piece_file), np.empty(0, np.int64)
+        waiting, size = [(none, none)], 0
         for batch in batches:
-            for text in batch.column(0):
-                times.update(aligned.align(text.as_py())[0])
-                if len(times) > REMEMBERED:
-                    yield _added(times, aligned)
-                    times.clear()
-        yield _added(times, aligned)
+            for a, b in _ids(batch):
+                waiting.append(np.unique(align(a, b, known).pairs, return_counts=True))
+                size += len(waiting[-1][0])
+                if size > WAITING:
+                    waiting, size = [_summed(*zip(*waiting))], 0
+                    if len(waiting[0][0]) > KEPT:
+                        yield pa.record_batch(list(map(pa.array, waiting[0])), names=["pair", "n"])
+                        waiting = [(none, none)]
+        yield pa.record_batch(list(map(pa.array, _summed(*zip(*waiting)))), names=["pair", "n"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return encoded.select("a", "b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -148,58 +162,50 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, digest: bool
     tokenizer changes, have zeros and an empty string.  Repeated rows count as often
     as they occur.
 
-    The counts of the most ``frequent`` pairs, which nearly all links hold, go to every
-    task.  Links of other pairs leave the task as rows and are joined with the counts."""
-    counts = materialize(linked_pairs(docs, byte_file, piece_file), "linked_pairs")
-    ordered = counts.orderBy(F.desc("n"), "pair").limit(frequent).toArrow().sort_by("pair")
-    known, known_counts = ordered["pair"].to_numpy(), ordered["n"].to_numpy()
+    Texts are encoded once and their ids written out.  The counts of the most
+    ``frequent`` pairs, which nearly all links hold, go to every task.  Links of other
+    pairs leave the task as rows and are joined with the counts."""
+    encoded = encode_twice(docs, byte_file, piece_file).withColumn("row", F.monotonically_increasing_id())
+    encoded = materialize(encoded, "encoded_twice")
+    counts = materialize(linked_pairs(encoded, byte_file, piece_file), "linked_pairs")
+    top = counts.orderBy(F.desc("n"), "pair").limit(frequent).toArrow().sort_by("pair")
     b_id = F.col("pair").bitwiseAND(0xFFFFFFFF)
     best = counts.groupBy(b_id.alias("b")).agg(F.max("n").alias("best"))  # one row per id of the vocabulary
     best_rows = best.toArrow()
-    best_count = np.zeros(1 + max(best_rows["b"].to_pylist(), default=0), np.int64)
-    best_count[best_rows["b"].to_numpy()] = best_rows["best"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((known, known_counts, best_count))
+    most = np.zeros(1 + max(best_rows["b"].to_pylist(), default=0), np.int64)
+    most[best_rows["b"].to_numpy()] = best_rows["best"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((top["pair"].to_numpy(), top["n"].to_numpy(), most))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned, (pairs, numbers, most) = aligner(byte_file, piece_file), shared.value
-
-        def add_up(run: str) -> tuple[int, int, list[int]]:
-            own = (aligned.memo[run] if len(run) <= LONGEST else aligned._align(run)).pairs
-            at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
-            found = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-            n = numbers[at[found]] if len(pairs) else np.empty(0, np.int64)
-            return int((n == most[own[found] & 0xFFFFFFFF]).sum()), int(n.sum()), own[~found].tolist()
-
-        scores = Memo(add_up, REMEMBERED)
+        known, (pairs, numbers, most) = vocabularies(byte_file, piece_file), shared.value
         for batch in batches:
             rows = []
-            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = value.as_py()
-                runs, found = aligned.align(text)
-                sums = [scores[run] if len(run) <= LONGEST else add_up(run) for run in runs]
-                groups = ";".join([f.groups for f in found])
-                if digest and groups:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                rest = [pair for s in sums if s[2] for pair in s[2]]
-                key = hashlib.md5(text.encode("utf-8", "surrogatepass")).hexdigest() if rest else None
-                n_a, n_b, n_groups = (sum([f[c] for f in found]) for c in range(3))
-                rows.append((doc_id, n_a, n_b, n_groups, sum([len(f.pairs) for f in found]), sum([s[0] for s in sums]), sum([s[1] for s in sums]), groups, key, rest))
-            columns = list(zip(*rows)) or [[]] * 10
-            types = [pa.int64()] * 7 + [pa.string(), pa.string(), pa.list_(pa.int64())]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[*names, "same_text", "rest"])
+            for a, b in _ids(batch):
+                found = align(a, b, known)
+                own, times = np.unique(found.pairs, return_counts=True)
+                at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+                listed = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
+                n, listed_times = numbers[at[listed]], times[listed]
+                text = groups_text(a, b, found, known)
+                groups = hashlib.sha256(text).hexdigest() if digest and text else text.decode()
+                is_best = n == most[own[listed] & 0xFFFFFFFF]
+                rest = np.repeat(own[~listed], times[~listed]).tolist()
+                rows.append((len(a), len(b), len(found.a_before), len(found.pairs), int(listed_times[is_best].sum()), int((n * listed_times).sum()), groups, rest))
+            columns = list(zip(*rows)) or [[]] * 8
+            types = [pa.int64()] * 6 + [pa.string(), pa.list_(pa.int64())]
+            made = [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types)), batch.column("row")]
+            yield pa.record_batch(made, names=[*names, "rest", "row"])
 
     names = [c.split()[0] for c in _RESULT.split(", ")]
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scored = texts.mapInArrow(score, _RESULT + ", same_text string, rest array<long>")
-    if len(known) < frequent:
+    scored = encoded.mapInArrow(score, _RESULT + ", rest array<long>, row long")
+    if len(top) < frequent:
         return scored.select(*names)
-    # Equal texts have equal links, so one of them stands for all.
-    links = scored.where("same_text is not null").dropDuplicates(["same_text"]).select("same_text", F.explode("rest").alias("pair"))
-    links = materialize(links.groupBy("same_text", "pair").agg(F.count("*").alias("times")), "rare_links")
+    links = materialize(scored.select("row", F.explode("rest").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times")), "rare_links")
     rare = links.join(counts, "pair").join(F.broadcast(best), b_id == F.col("b"))
-    added = rare.groupBy("same_text").agg(F.sum(F.when(F.col("n") == F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("n") * F.col("times")).alias("more"))
+    is_best = F.when(F.col("n") == F.col("best"), F.col("times")).otherwise(0)
+    added = rare.groupBy("row").agg(F.sum(is_best).alias("more_best"), F.sum(F.col("n") * F.col("times")).alias("more"))
     total = {"n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("more", F.lit(0))}
-    return scored.join(added, "same_text", "left").withColumns(total).select(*names)
+    return scored.drop("rest").join(added, "row", "left").withColumns(total).select(*names)
 
 
 def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
