@@ -47,3 +47,16 @@ def window_start(c, origin, width: int = DAY_SECONDS) -> Column:
     c = _col(c)
     o = _col(origin) if not isinstance(origin, int) else F.lit(origin)
     return o + F.floor((c - o) / F.lit(width)).cast("long") * F.lit(width)
+
+
+def utc_timestamp(microseconds) -> Column:
+    """The UTC date and time, without time zone, of microseconds since 1970."""
+    seconds = _col(microseconds).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit(EPOCH_DATE).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def utc_microseconds(time) -> Column:
+    """Microseconds since 1970 of a UTC date and time without time zone."""
+    c = _col(time)
+    seconds = F.unix_date(c.cast("date")).cast("long") * DAY_SECONDS + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")

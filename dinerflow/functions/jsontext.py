@@ -10,6 +10,8 @@ position of its first occurrence and the value of its last.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,30 +23,42 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _values(text, form: str) -> Column:
-    """The text parsed as the elements of an array, each of type ``form``.
-
-    Spark's parser ignores what follows a complete value.  Within an array, text
-    that holds one valid value gives one element, and any other text doesn't."""
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
-    return F.from_json(wrapped, f"array<{form}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+def _only_value(text, form: str, seal: tuple[str, str], sealed_by: Callable[[Column], Column]) -> Column:
+    """The text parsed as one JSON value of type ``form``; null unless all of it is one.
 
-
-def _only_value(text, form: str) -> Column:
-    values = _values(text, form)
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    Spark's parser ignores what follows a complete value.  So the text is parsed as
+    the first of two elements of an array.  The second holds the text's own SHA-256,
+    within ``seal``; ``sealed_by`` reads it.  No text can supply it itself, so one that
+    ends the array early, or adds elements to it, is told apart."""
+    text = _col(text)
+    mark = F.sha2(text, 256)
+    pair = F.concat(F.lit("["), text, F.lit("," + seal[0]), mark, F.lit(seal[1] + "]"))
+    values = F.from_json(pair, f"array<{form}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(values) == 2) & (sealed_by(F.get(values, F.lit(1))) == mark), F.get(values, F.lit(0)))
 
 
 def parse_object(text) -> Column:
     """Members of a JSON object as a map of JSON texts; null unless the text is
     a valid JSON object."""
-    return _only_value(text, OBJECT_TEXT)
+    return _only_value(text, OBJECT_TEXT, ('{"', '":0}'), lambda last: F.get(F.map_keys(last), F.lit(0)))
 
 
 def parse_array(text) -> Column:
     """Elements of a JSON array as JSON texts; null unless the text is a valid
     JSON array."""
-    return _only_value(text, ARRAY_TEXT)
+    return _only_value(text, ARRAY_TEXT, ('["', '"]'), lambda last: F.get(last, F.lit(0)))
+
+
+def parse_value(text) -> Column:
+    """Any JSON value as its compact text, a string without its quotes; null for JSON
+    null and for text that is not valid JSON."""
+    return _only_value(text, "string", ('"', '"'), lambda last: last)
+
+
+def is_json(text) -> Column:
+    """Whether all of the text is one valid JSON value (null for null)."""
+    text = _col(text)
+    return F.coalesce(parse_value(text).isNotNull(), F.lit(False)) | text.rlike(r"^[ \\t\\r\\n]*null[ \\t\\r\\n]*$")
 
 
 def json_status(text) -> Column:
@@ -53,7 +67,7 @@ def json_status(text) -> Column:
     t = _col(text)
     return (
         F.when(parse_object(t).isNotNull(), F.lit("ok"))
-        .when(F.size(_values(t, "string")) == 1, F.lit("not_object"))
+        .when(is_json(t), F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )
 
@@ -115,15 +129,34 @@ def quote_json_string(c) -> Column:
     return F.regexp_extract(F.to_json(F.array(_col(c))), "^\\[(.*)\\]$", 1)
 
 
-def member_json(entries, name: str, absent: str) -> Column:
-    """The member ``name`` as JSON text: ``absent`` when missing, 'null' for JSON
-    null.  A value that is not itself valid JSON was a JSON string and is quoted
-    again."""
+def holds_text(entries, parent) -> Column:
+    """``map_entries`` output in which strings that hold the text of a JSON object are
+    quoted again, so that they aren't taken for objects.
+
+    ``parent`` is the compact JSON text of the object with these entries.  Only a
+    parent that has such a string is looked at closely."""
+    entries, parent = _col(entries), _col(parent)
+
+    def quoted(entry: Column) -> Column:
+        literal = quote_json_string(entry["value"])
+        was_text = entry["value"].startswith("{") & F.contains(parent, F.concat(F.lit(":"), literal))
+        return F.struct(entry["key"].alias("key"), F.when(was_text, literal).otherwise(entry["value"]).alias("value"))
+
+    return F.when(F.contains(parent, F.lit(':"{')), F.transform(entries, quoted)).otherwise(entries)
+
+
+def member_json(parent, entries, name: str, absent: str) -> Column:
+    """The member ``name`` of the object text ``parent`` as JSON text: ``absent`` when
+    missing, 'null' for JSON null, and strings in quotes, also if they hold JSON.
+
+    The text is parsed once more, for the type alone, where ``name`` is followed by a
+    string somewhere.  A value with repeated keys has no such type, and is no string."""
     v = last_member(entries, name)
-    is_json = F.json_array_length(v).isNotNull() | F.try_parse_json(v).isNotNull()
+    kind = F.schema_of_variant(F.from_json(_col(parent), f"`{name}` variant")[name])
+    is_text = F.when(F.contains(_col(parent), F.lit(f'"{name}":"')), kind == "STRING").otherwise(False)
     return (
         F.when(~has_member(entries, name), F.lit(absent))
         .when(v.isNull(), F.lit("null"))
-        .when(is_json, v)
-        .otherwise(quote_json_string(v))
+        .when(F.coalesce(is_text, F.lit(False)), quote_json_string(v))
+        .otherwise(v)
     )

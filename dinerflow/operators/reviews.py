@@ -72,9 +72,10 @@ def require_columns(df: DataFrame, contract: T.StructType = REVIEW_CONTRACT) ->
 
 def cast_expr(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast that never fails: fractions truncate toward zero, values outside the
-    target range and unparsable text give null."""
+    target range and other text than a plain number give null.  Text may have spaces
+    around it, a sign, and one dot within or after its ASCII digits ('4.0' gives 4)."""
     if isinstance(source, T.StringType) and isinstance(target, T.IntegralType):
-        return c.try_cast("double").try_cast(target)
+        return F.regexp_extract(F.trim(c), r"^([+-]?[0-9]+)(?:[.][0-9]*)?$", 1).try_cast("decimal(38,0)").try_cast(target)
     return c.try_cast(target)
 
 

@@ -10,14 +10,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerflow.session import hadoop_fs
-
-log = logging.getLogger(__name__)
+from dinerflow.sinks.named_text import write_named_text
 
 
 def overwrite_snapshot(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
@@ -28,26 +24,26 @@ def overwrite_snapshot(df: DataFrame, path: str, max_records_per_file: int | Non
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str, emptied=()) -> None:
+def overwrite_partitions(df: DataFrame, path: str, *by: str, emptied=()) -> None:
     """Replace the ``by`` partitions that ``df`` holds, leaving the others.
 
     Rows are clustered by the partition column with a *rebalance*, so each
     partition is written by few tasks (few files) while adaptive execution
     splits a partition holding a large share of the rows over several tasks.
-    ``emptied`` lists partition values that must be replaced even though
-    ``df`` has no rows for them.
+    ``emptied`` lists values of a single partition column that must be replaced
+    even though ``df`` has no rows for them.
     """
     (
-        df.hint("rebalance", by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy(*by)
         .parquet(path)
     )
     if emptied:
-        empty = df.drop(by).limit(0)
+        empty = df.drop(*by).limit(0)
         for value in emptied:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by}={value}")
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{by[0]}={value}")
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -60,38 +56,10 @@ def append_partitions(df: DataFrame, path: str, by: str) -> None:
     df.write.mode("append").partitionBy(by).parquet(path)
 
 
-def write_chunk_files(spark: SparkSession, bodies: DataFrame, out_dir: str, doc_col: str = "doc_id") -> int:
-    """Write chunk bodies as ``<out_dir>/<doc_col>=<doc>/chunk_<n>.json``.
-
-    Spark writes each (document, chunk) group as one text file in a staging
-    folder; the files are then renamed to their chunk names, which is a
-    metadata operation on the file system.  ``out_dir`` should be a fresh
-    folder: existing chunk files are never replaced.  Returns the number of
-    files.
-    """
-    staging = f"{out_dir.rstrip('/')}/_staging"
-    (
-        bodies.select(F.col(doc_col).cast("string").alias("_doc"), F.col("chunk").cast("string").alias("_chunk"), "body")
-        .repartition("_doc", "_chunk")
-        .write.mode("overwrite")
-        .partitionBy("_doc", "_chunk")
-        .text(staging)
-    )
-    fs, _ = hadoop_fs(spark, out_dir)
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    statuses = fs.globStatus(Path(f"{staging}/_doc=*/_chunk=*/part-*"))
-    count = 0
-    for st in statuses or []:
-        src = st.getPath()
-        chunk = src.getParent().getName().split("=", 1)[1]
-        doc = src.getParent().getParent().getName().split("=", 1)[1]
-        target_dir = Path(f"{out_dir.rstrip('/')}/{doc_col}={doc}")
-        fs.mkdirs(target_dir)
-        target = Path(target_dir, f"chunk_{chunk}.json")
-        if not fs.rename(src, target):
-            raise RuntimeError(f"could not place chunk file {target}; does it exist already?")
-        count += 1
-    fs.delete(Path(staging), True)
-    log.info("wrote %d chunk files under %s", count, out_dir)
-    return count
+def write_chunk_files(bodies: DataFrame, out_dir: str, folders=("doc_id",)) -> None:
+    """Write chunk bodies (``chunk``, ``body``) as ``<out_dir>/<folder>=<value>/chunk_<n>.json``,
+    with one level of folders per column of ``folders``.  The tasks that hold the
+    bodies name and write the files themselves."""
+    parts = [p for f in folders for p in (F.lit(f"{f}="), F.col(f).cast("string"), F.lit("/"))]
+    path = F.concat(*parts, F.lit("chunk_"), F.col("chunk").cast("string"), F.lit(".json"))
+    write_named_text(bodies.select(path.alias("path"), "body"), out_dir)

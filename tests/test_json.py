@@ -101,3 +101,29 @@ def test_only_valid_json_counts(spark):
     assert [r[0] for r in df.select(json_status("t")).collect()] == ["ok", "invalid_json", "invalid_json", "invalid_json", "invalid_json", "not_object"]
     arrays = spark.createDataFrame([("[1, 2]",), ("[1] x",), ("[1],[2]",)], "t string")
     assert [r[0] for r in arrays.select(parse_array("t")).collect()] == [["1", "2"], None, None]
+
+
+def test_text_after_a_value_is_invalid(spark):
+    # Made-up bodies: complete values with something behind them, and odd but valid ones.
+    bad = ['{"a": 1}] more', '{"a": 1} more', '{"a": 1},{"b": 2}', '{"a": 1}, "x"]', "{'a': 1}", "", '{"a": 1},']
+    good = [' {"a": 1}\n', "{}", '{"a": "]"}']
+    status = [r.status for r in keyed_json.document_audit(docs(spark, bad + good)).orderBy("doc_id").collect()]
+    assert status == ["invalid_json"] * len(bad) + ["ok"] * len(good)
+    arrays = chunk_files(spark, [(i, "chunk_1.json", b) for i, b in enumerate(["[1]] x", "[1", " [1, {}] ", "[]", "null"])])
+    assert [r.status for r in chunks.chunk_file_status(arrays).orderBy("chunk_id").collect()] == ["invalid", "invalid", "ok", "ok", "invalid"]
+
+
+def test_strings_that_hold_json_stay_strings(spark):
+    # Made-up entries in which strings contain the text of other JSON values.
+    restaurants = {
+        "1": {"name": "{}", "menu": "5"}, "2": {"menu": 5}, "3": {"menu": '{"a": 1}'}, "4": {"menu": {"a": {"menu": "x"}}},
+        "5": json.dumps({"name": "text"}), "6": {"name": "object", "menu": None},
+    }
+    entries = [{"id": "A", "restaurants": restaurants}, {"id": "B", "restaurants": json.dumps(restaurants)}, {"id": "C", "restaurants": [1]}]
+    rows = chunks.flatten_chunks(chunk_files(spark, [(1, "chunk_1.json", json.dumps(entries, indent=1))])).collect()
+    got = {r.restaurant_id: (r.name, r.menu) for r in rows}
+    assert len(rows) == 6 and {r.id for r in rows} == {"A"}
+    assert got["1"] == ("{}", '"5"') and got["2"][1] == "5" and got["4"][1] == '{"a":{"menu":"x"}}'
+    assert json.loads(json.loads(got["3"][1])) == {"a": 1} and got["5"] == (None, "{}") and got["6"] == ("object", "null")
+    body = json.dumps({"A": json.dumps({"link": "x"}), "B": {"link": "y"}})
+    assert [(r.id, r.link) for r in keyed_json.split_documents(docs(spark, [body])).orderBy("pos").collect()] == [("A", None), ("B", "y")]
