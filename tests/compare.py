@@ -8,7 +8,7 @@ import math
 import duckdb
 
 # The tables the SQL statements read, registered as DuckDB views.
-VIEWS = ["review_source", "review_target", "review_landing", "restaurant_listings", "ingest_cursor"]
+VIEWS = ["review_source", "review_target", "review_landing", "restaurant_listings", "partner_listings", "review_landing_wide", "ingest_cursor"]
 
 
 def duck(base_dir: str, sql: str) -> list[tuple]:
