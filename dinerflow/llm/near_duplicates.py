@@ -11,16 +11,15 @@ most bands with others is the centre, and the others are compared with it alone,
 so a group of copies costs one comparison per copy and not one per pair.  Where
 some turn out unlike the centre, a small group is then compared in full, within
 one task.  In a large group, such as texts that share a common passage, those left
-over are sampled again with ever longer bands, which only more similar texts share,
-until no large group is left.  Texts that are like the centre go with them if they
-can be like one left over: one minus the similarity is a metric, so the
-similarities to the centre rule out most.
+over are matched by their leading shingles, rarest first, that hold just over 20% of
+a text's weight: two texts that are 80% alike always have one of these in common.
+Texts that are like the centre go with them if they can be like one left over: one
+minus the similarity is a metric, so the similarities to the centre rule out most.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -36,9 +35,8 @@ from dinerflow.operators.graph import connected_components
 from dinerflow.session import materialize, read_table
 
 SIMILARITY = 0.8
-#: Picks in a band at first, and about how many times more bands each further
-#: sampling has; the bands grow longer accordingly.
-ROWS, MORE_BANDS = 4, 6
+#: Picks in a band.
+ROWS = 4
 #: Hash functions applied to a text at once, which bounds a task's memory.
 FUNCTIONS = 1 << 10
 #: Chance that two texts of the least similarity share no band.
@@ -47,8 +45,11 @@ MISSED = 0.002
 IDF_BUCKETS = 1 << 13
 #: Texts that one task compares with a centre, on average.
 GROUP = 500
-#: Groups of up to so many texts can be compared in full within a task.
+#: Groups of up to so many texts are compared in full at once.
 SMALL_GROUP = 64
+#: Buckets by which shingles are told to be rare or common, and how many texts with a
+#: leading shingle in common meet in a task; more are dealt over pairs of such parts.
+RARITY_BUCKETS, PART = 1 << 18, 250
 #: Hash values in the broadcast list that keeps texts without any partner out of
 #: the shuffle: at most 16 MB.
 FILTER_VALUES = 1 << 20
@@ -72,12 +73,11 @@ def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np
     return hashes, (counts * idf[hashes % np.uint64(IDF_BUCKETS)]).astype(np.float32)
 
 
-def hash_functions(turn: int = 0, least: float = SIMILARITY) -> np.ndarray:
-    """Multipliers of the hash functions, one row per band, for the first or a
-    later sampling.  There are as many bands as ``MISSED`` asks for."""
-    rows = ROWS + turn * round(-math.log(MORE_BANDS) / math.log(min(least, 0.9)))
-    bands = math.ceil(math.log(MISSED) / math.log(1 - least**rows)) if least < 1 else 1
-    return np.random.default_rng(11 + turn).integers(1 << 62, 1 << 63, (bands, rows), np.uint64) | np.uint64(1)
+def hash_functions(least: float = SIMILARITY) -> np.ndarray:
+    """Multipliers of the hash functions, one row per band.  There are as many bands as
+    ``MISSED`` asks for."""
+    bands = math.ceil(math.log(MISSED) / math.log(1 - least**ROWS)) if least < 1 else 1
+    return np.random.default_rng(11).integers(1 << 62, 1 << 63, (bands, ROWS), np.uint64) | np.uint64(1)
 
 
 def band_codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray) -> np.ndarray:
@@ -110,6 +110,11 @@ def _codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray, first
     return mix(codes).astype(np.int64)
 
 
+def can_be_alike(a: float, b: float, least: float) -> bool:
+    """Whether texts of these total weights can be ``least`` alike."""
+    return min(a, b) >= (least - 1e-5) * max(a, b)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two weighted shingle sets."""
     _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -118,30 +123,33 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / total if total else 0.0
 
 
-def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
-    """IDF by hash bucket, over all documents: ``1 + ln(2 N / (N + df))``.
-
-    The corpus itself is the pseudo-count.  Otherwise the shingles of a large
-    group of near copies, frequent because of the group, would count so little
-    beside each copy's own edits that the copies no longer looked alike."""
+def _texts_by_bucket(docs: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
+    """How many texts have a shingle of each hash bucket, and the number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(IDF_BUCKETS, np.int64), 0
+        seen, rows = np.zeros(buckets, np.int64), 0
         for batch in batches:
             own = [np.unique(shingle_hashes(word_hashes(t.as_py()))) for t in batch.column(0)]
             rows += len(own)
             if own:
-                seen += np.bincount((np.concatenate(own) % np.uint64(IDF_BUCKETS)).astype(np.int64), minlength=IDF_BUCKETS)
+                seen += np.bincount((np.concatenate(own) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
         at = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(np.append(at, -1)), pa.array(np.append(seen[at], rows))], names=["bucket", "n"])
 
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    frequency, rows = np.zeros(IDF_BUCKETS), 1
-    for bucket, n in counts:
-        if bucket < 0:
-            rows = max(1, n)
-        else:
-            frequency[bucket] = n
+    counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(buckets + 1, np.int64)
+    frequency[counts["bucket"].to_numpy()] = counts["n"].to_numpy()  # the number of texts comes last, as bucket -1
+    return frequency[:-1], int(frequency[-1])
+
+
+def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
+    """IDF by hash bucket, over all documents: ``1 + ln(2 N / (N + df))``.
+
+    The corpus itself is the pseudo-count.  Otherwise the shingles of a large
+    group of near copies, frequent because of the group, would count so little
+    beside each copy's own edits that the copies no longer looked alike."""
+    frequency, rows = _texts_by_bucket(docs, IDF_BUCKETS)
+    rows = max(1, rows)
     frequency = np.clip(frequency - np.median(frequency), 0, rows)
     return (1 + np.log(2 * rows / (rows + frequency))).astype(np.float32)
 
@@ -195,13 +203,14 @@ def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, leas
     the group have joined aren't compared again."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        joined: list[list[tuple[str, tuple]]] = []
+        joined: list[list[tuple[str, tuple, float]]] = []
         links = []
         for node, text in sorted(zip(group["node"], group["text"])):
             shingles, apart = weighted_shingles(text, idf), []
-            own = [(node, shingles)]
+            weight = float(shingles[1].sum(dtype=np.float64))
+            own = [(node, shingles, weight)]
             for others in joined:
-                match = next((name for name, known in others if similarity(known, shingles) >= least), None)
+                match = next((name for name, known, total in others if can_be_alike(total, weight, least) and similarity(known, shingles) >= least), None)
                 if match is None:
                     apart.append(others)
                 else:
@@ -214,6 +223,34 @@ def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, leas
     return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
+def leading_shingles(hashes: np.ndarray, weights: np.ndarray, texts_by_bucket: np.ndarray, least: float) -> np.ndarray:
+    """The rarest shingles of a text that hold just over ``1 - least`` of its weight.
+
+    Texts that are ``least`` alike share at least that part of each one's weight.  The
+    rarest shingle they share thus comes before the rest is used up, in both of them."""
+    order = np.lexsort((hashes, texts_by_bucket[hashes % np.uint64(len(texts_by_bucket))]))
+    before = weights[order].cumsum(dtype=np.float64) - weights[order]
+    return hashes[order[before <= (1 - least + 1e-5) * weights.sum(dtype=np.float64)]]
+
+
+def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Links (``src``, ``dst``) that join all alike ``texts`` (``node``, ``text``)."""
+    common, _ = _texts_by_bucket(texts, RARITY_BUCKETS)
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [leading_shingles(*weighted_shingles(text.as_py(), idf), common, least).view(np.int64) for text in batch.column("text")]
+            nodes = batch.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+            yield pa.record_batch([nodes, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["node", "shingle"])
+
+    leading = materialize(texts.select("node", "text").mapInArrow(lead, "node string, shingle long"), "leading_shingles")
+    shared = leading.groupBy("shingle").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
+    members = leading.join(materialize(shared, "shared_shingles"), "shingle").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    met = members.select("shingle", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    groups = met.groupBy("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    return _linked_in_groups(groups.where(F.size("nodes") > 1).select("nodes"), texts, idf, least)
+
+
 def _near_the_rest(compared: DataFrame, left: DataFrame, least: float) -> DataFrame:
     """The ``node`` of every text like its centre that can also be like a text of
     ``left``, which is unlike the same centre.
@@ -248,36 +285,28 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     ``doc_id`` of the class.  Null and empty texts are equal, texts without
     words are alike only if equal, and repeated rows keep their number."""
     idf = inverse_document_frequency(docs)
-    signed = materialize(_signatures(docs, idf, hash_functions(0, least)), "signatures")
+    signed = materialize(_signatures(docs, idf, hash_functions(least)), "signatures")
     texts = materialize(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "distinct_texts")
     sharing = _sharing(texts.select("node", F.coalesce("doc_id", F.lit(-1)).alias("id"), "bands"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.md5(text).alias("node"), text.alias("text"))
     known = _with_a_partner(known, sharing).join(sharing.select("node", "id"), ["node", "id"]).dropDuplicates(["node", "id"])
     known = materialize(known.select("node", "text"), "compared_texts")
-    links = []
-    for turn in itertools.count(1):
-        members = sharing.select("node", "shared", F.explode("bands").alias("band"))
-        centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
-        grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
-        pairs = grouped.where("node != centre").select("centre", "node").distinct()
-        compared = materialize(_compared(pairs, known, idf), "compared")
-        alike = F.col("similarity") >= least
-        links.append(compared.where(alike).select(F.col("centre").alias("src"), F.col("node").alias("dst")))
-        left = materialize(grouped.join(compared.where(~alike), ["centre", "node"]), "unlike_centre")
-        in_small, in_crowded = F.col("size").between(3, SMALL_GROUP), F.col("size") > SMALL_GROUP
-        some_small, some_crowded = left.agg(F.max(in_small), F.max(in_crowded)).first()
-        if some_small:
-            small = left.where(in_small).select("band").distinct()
-            groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-            links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
-        if not some_crowded:
-            break
-        crowded = left.where(in_crowded)
-        again = crowded.select("node").unionByName(_near_the_rest(compared, crowded, least)).distinct()
-        again = known.join(again, "node").select(F.lit(-1).alias("doc_id"), "text")
-        signatures = materialize(_signatures(again, idf, hash_functions(turn, least)), "signatures")
-        sharing = _sharing(signatures.withColumnRenamed("doc_id", "id"))
+    members = sharing.select("node", "shared", F.explode("bands").alias("band"))
+    centres = members.groupBy("band").agg(F.max(F.struct("shared", "node"))["node"].alias("centre"), F.count("*").alias("size"))
+    grouped = materialize(members.join(materialize(centres, "band_centres"), "band"), "band_members")
+    pairs = grouped.where("node != centre").select("centre", "node").distinct()
+    compared = materialize(_compared(pairs, known, idf), "compared")
+    alike = F.col("similarity") >= least
+    links = [compared.where(alike).select(F.col("centre").alias("src"), F.col("node").alias("dst"))]
+    left = materialize(grouped.join(compared.where(~alike), ["centre", "node"]), "unlike_centre")
+    small = left.where(F.col("size").between(3, SMALL_GROUP)).select("band").distinct()
+    groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
+    crowded = left.where(F.col("size") > SMALL_GROUP)
+    again = crowded.select("node").unionByName(_near_the_rest(compared, crowded, least)).distinct()
+    rest = materialize(known.join(again, "node"), "crowded_texts")
+    links.append(materialize(_linked_by_leading_shingles(rest, idf, least), "leading_links"))
     edges = reduce(DataFrame.unionByName, links)
     components = materialize(connected_components(texts, edges).join(texts.select("node", "doc_id"), "node"), "copy_components")
     smallest = materialize(components.groupBy("component").agg(F.min("doc_id").alias("class_id")), "copy_classes")
