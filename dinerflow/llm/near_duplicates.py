@@ -196,10 +196,10 @@ def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return dealt.mapInArrow(compare, "centre string, node string, similarity double")
 
 
-def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+def _linked_in_groups(members: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """Links (``src``, ``dst``) that join all alike texts of each small group.
 
-    ``groups`` has one array of ``nodes`` per group.  Texts that earlier links of
+    ``members`` has a row per ``group`` and ``node``.  Texts that earlier links of
     the group have joined aren't compared again."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
@@ -219,7 +219,6 @@ def _linked_in_groups(groups: DataFrame, texts: DataFrame, idf: np.ndarray, leas
             joined = [*apart, own]
         return pd.DataFrame(links, columns=["src", "dst"])
 
-    members = groups.distinct().select(F.xxhash64("nodes").alias("group"), F.explode("nodes").alias("node"))
     return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
@@ -248,7 +247,10 @@ def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float)
     members = leading.join(materialize(shared, "shared_shingles"), "shingle").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     met = members.select("shingle", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     groups = met.groupBy("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    return _linked_in_groups(groups.where(F.size("nodes") > 1).select("nodes"), texts, idf, least)
+    # Near copies meet at many shingles, in nearly the same groups; those with the same
+    # smallest text are one, of at most PART texts for each of its leading shingles.
+    merged = groups.where(F.size("nodes") > 1).select("nodes").distinct().select(F.get("nodes", F.lit(0)).alias("group"), F.explode("nodes").alias("node"))
+    return _linked_in_groups(merged.distinct(), texts, idf, least)
 
 
 def _near_the_rest(compared: DataFrame, left: DataFrame, least: float) -> DataFrame:
@@ -302,7 +304,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     left = materialize(grouped.join(compared.where(~alike), ["centre", "node"]), "unlike_centre")
     small = left.where(F.col("size").between(3, SMALL_GROUP)).select("band").distinct()
     groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    links.append(materialize(_linked_in_groups(groups.select("nodes"), known, idf, least), "group_links"))
+    groups = groups.select("nodes").distinct().select(F.xxhash64("nodes").alias("group"), F.explode("nodes").alias("node"))
+    links.append(materialize(_linked_in_groups(groups, known, idf, least), "group_links"))
     crowded = left.where(F.col("size") > SMALL_GROUP)
     again = crowded.select("node").unionByName(_near_the_rest(compared, crowded, least)).distinct()
     rest = materialize(known.join(again, "node"), "crowded_texts")
