@@ -3,9 +3,10 @@
 Everything runs in Spark's own functions.  Windows as long as a benchmark item
 are laid where a document shares a run of five words with it; no other window
 can be alike.  A window and an item are compared if their 64-bit SimHashes over
-words differ in at most ``RADIUS`` bits.  The fingerprints are cut into one block
-more than that, so at least one block is equal, and blocks serve as join keys.
-The multiset Jaccard similarity of the runs of five words then decides.
+words differ in at most ``RADIUS`` bits.  At least one of the fingerprints' eight
+blocks then differs in at most two bits, so an item's blocks, with every change of
+up to two bits, serve as join keys for the blocks of windows.  The multiset Jaccard
+similarity of the runs of five words then decides.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from dinerflow.session import materialize, read_table
 
 SIMILARITY, RUN = 0.8, 5
-#: Blocks of four bits: any two fingerprints within the radius share one.
-RADIUS, BLOCK_BITS = 15, 4
+#: Fingerprints have eight blocks of eight bits.  If every block differed in more than
+#: two bits, the whole would differ in at least 24.
+BLOCKS, BLOCK_BITS, CHANGED_BITS = 8, 8, 2
+RADIUS = BLOCKS * (CHANGED_BITS + 1) - 1
+CHANGES = [c for c in range(1 << BLOCK_BITS) if c.bit_count() <= CHANGED_BITS]
 
-
-#: Runs of all items together that may be broadcast: about 100 MB.
-BROADCAST_RUNS = 2_000_000
+#: Rows of runs or blocks of all items together that may be broadcast: about 100 MB.
+BROADCAST_ROWS = 2_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -51,9 +54,20 @@ def simhash(words: Column) -> Column:
     return value
 
 
-def blocks_of(fingerprint: Column) -> Column:
-    """Each block's value together with its place, as one number."""
-    return F.array(*(F.shiftrightunsigned(fingerprint, BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) + F.lit(i << BLOCK_BITS) for i in range(RADIUS + 1)))
+def blocks_of(fingerprint: Column) -> list[Column]:
+    """The values of a fingerprint's blocks."""
+    return [F.shiftrightunsigned(fingerprint, BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
+
+
+def block_keys(fingerprint: Column, changes: list[int]) -> Column:
+    """Each block's value under each change, together with the block's place."""
+    placed = F.array(*(block + (i << BLOCK_BITS) for i, block in enumerate(blocks_of(fingerprint))))
+    return F.flatten(F.transform(F.array(*map(F.lit, changes)), lambda change: F.transform(placed, lambda block: block.bitwiseXOR(change))))
+
+
+def text_key(text: Column) -> Column:
+    """Tells rows apart that have the same id or none."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def multiset_similarity(a: Column, b: Column) -> Column:
@@ -66,49 +80,58 @@ def multiset_similarity(a: Column, b: Column) -> Column:
 def find_passages(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) in documents (``doc_id``, ``text``).
 
-    Returns ``doc_id, item_id, similarity, start_word`` for each item of which a
-    document has a window of the same length with a similarity of at least
+    Returns ``doc_id, item_id, similarity, start_word, text_key`` for each item of
+    which a document has a window of the same length with a similarity of at least
     ``least``; of several windows the most similar, then the first.  Items
     without words are in no document, and an item shorter than a run only in
-    documents of just its words.  Documents without an id count as one."""
+    documents of just its words.  Rows with the same id, or none, count as
+    different documents if their texts differ; ``text_key`` tells them apart."""
     words = F.col("words")
-    items = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     items = materialize(items.withColumns({"n": F.size(words), "runs": runs_of(words)}), "benchmark_items")
     # A window this alike keeps a stretch of unchanged runs of at least this length.
     count = F.size("runs")
     changed = F.floor(count * (1 - least) + 1e-9)
-    total, step = items.agg(F.sum(count), F.min(F.ceil((count - changed) / (changed + 1)))).first()
-    small = (lambda df: F.broadcast(df)) if (total or 0) <= BROADCAST_RUNS else (lambda df: df)
+    number, total, step = items.agg(F.count("*"), F.sum(count), F.min(F.ceil((count - changed) / (changed + 1)))).first()
+    small = lambda df, rows: F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    total = total or 0
 
     places = items.select("item_id", "n", F.posexplode("runs").alias("place", "run"))
-    sampled = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(runs_of(words, step or 1)).alias("at", "run"))
+    key = text_key(F.col("text")).alias("text_key")
+    sampled = docs.select(F.col("doc_id").cast("long"), key, words_of(F.col("text")).alias("words")).select("doc_id", "text_key", F.posexplode(runs_of(words, step or 1)).alias("at", "run"))
     start = F.greatest(F.col("at") * (step or 1) - F.col("place"), F.lit(0))
-    windows = sampled.join(small(places), "run").select("doc_id", start.alias("start"), "n").distinct()
-    hits = materialize(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("windows")), "benchmark_windows")
+    windows = sampled.join(small(places, total), "run").select("doc_id", "text_key", start.alias("start"), "n").distinct()
+    hits = materialize(windows.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "n")).alias("windows")), "benchmark_windows")
 
-    hits = hits.withColumnRenamed("doc_id", "hit_id")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    found = texts.join(hits, texts["doc_id"].eqNullSafe(hits["hit_id"])).select("doc_id", "windows", words_of(F.col("text")).alias("words"))
-    found = found.select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(w["start"].alias("start"), F.slice(words, w["start"] + 1, w["n"]).alias("words")))).alias("window"))
-    found = materialize(found.select("doc_id", "window.start", "window.words").where(F.size("words") > 0), "benchmark_texts")
+    hits = hits.withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
+    texts = docs.select(F.col("doc_id").cast("long"), key, "text")
+    same = texts["doc_id"].eqNullSafe(hits["hit_id"]) & (texts["text_key"] == hits["hit_key"])
+    found = texts.join(hits, same).select("doc_id", "text_key", "windows", words_of(F.col("text")).alias("words"))
+    found = found.select("doc_id", "text_key", F.explode(F.transform("windows", lambda w: F.struct(w["start"].alias("start"), F.slice(words, w["start"] + 1, w["n"]).alias("words")))).alias("window"))
+    found = materialize(found.select("doc_id", "text_key", "window.start", "window.words").where(F.size("words") > 0), "benchmark_texts")
 
     hashed = lambda df: df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("fingerprint", simhash(F.col("hashes")))
-    known = hashed(items).select("item_id", F.col("runs").alias("item_runs"), F.col("fingerprint").alias("item_fingerprint"))
-    known = materialize(known, "benchmark_fingerprints").withColumn("block", F.explode(blocks_of(F.col("item_fingerprint"))))
-    signed = materialize(hashed(found).select("doc_id", "start", "fingerprint", runs_of(words).alias("runs")), "window_fingerprints")
-    near = signed.withColumn("block", F.explode(blocks_of(F.col("fingerprint")))).join(small(known), "block")
+    known = hashed(items).select(F.col("item_id").alias("known_id"), F.col("runs").alias("item_runs"), F.col("fingerprint").alias("known_fingerprint"))
+    known = materialize(known, "benchmark_fingerprints")
+    blocks = known.select(F.col("known_id").alias("item_id"), F.col("known_fingerprint").alias("item_fingerprint")).distinct()
+    blocks = blocks.withColumn("block", F.explode(block_keys(F.col("item_fingerprint"), CHANGES)))
+    signed = materialize(hashed(found).select("doc_id", "text_key", "start", "fingerprint", runs_of(words).alias("runs")), "window_fingerprints")
+    near = signed.withColumn("block", F.explode(block_keys(F.col("fingerprint"), [0]))).join(small(blocks, number * BLOCKS * len(CHANGES)), "block")
     apart = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    equal = F.array_position(F.zip_with(blocks_of(F.col("fingerprint")), blocks_of(F.col("item_fingerprint")), lambda a, b: a == b), True)
-    first = F.shiftright("block", BLOCK_BITS) == equal - 1  # each pair once, by its first equal block
-    near = near.where((F.bit_count(apart) <= RADIUS) & first).withColumn("similarity", multiset_similarity(F.col("runs"), F.col("item_runs")))
-    best = F.max(F.struct("similarity", -F.col("start"))).alias("best")
-    return near.where(F.col("similarity") >= least).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("start_word"))
+    alike = F.array_position(F.array(*(F.bit_count(b) <= CHANGED_BITS for b in blocks_of(apart))), True)
+    first = F.shiftright("block", BLOCK_BITS) == alike - 1  # each pair once, by its first block that is alike
+    near = near.where((F.bit_count(apart) <= RADIUS) & first)
+    near = near.join(small(known, total), (F.col("item_fingerprint") == F.col("known_fingerprint")) & F.col("item_id").eqNullSafe(F.col("known_id")))
+    near = near.withColumn("similarity", multiset_similarity(F.col("runs"), F.col("item_runs"))).where(F.col("similarity") >= least)
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
+    return near.groupBy("doc_id", "text_key", "item_id").agg(best).select("doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("start_word"), "text_key")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = materialize(find_passages(docs, items, least).select(F.col("doc_id").alias("leaked_id")).distinct(), "contaminated")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    found = find_passages(docs, items, least).select(F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key")).distinct()
+    leaked = materialize(found, "contaminated")
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (text_key(docs["text"]) == leaked["leaked_key"]), "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
