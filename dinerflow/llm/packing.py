@@ -4,8 +4,8 @@ Documents are tokenized, cut into pieces no longer than a sequence, and packed
 best-fit decreasing, one partition of pieces at a time.  Dual feasible functions
 give a lower bound on the sequences that a partition needs.  Where packing meets
 the bound, it is optimal and final.  The other partitions put the documents of
-their sequences with gaps together and pack them anew, until the bounds are met
-or one partition is left.
+their sequences with gaps together, deal them anew and pack them again, until the
+bounds are met, one partition is left or another turn saves next to nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from dinerflow.session import materialize, read_table
 LENGTH = 2048
 #: Pieces that one task packs together, on average.
 PER_PARTITION = 2_500
+#: Packing ends when a turn saves no more than this share of its sequences: none
+#: of fewer than 10,000.
+LEAST_SAVED = 1e-4
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -90,17 +93,23 @@ def pack(pieces: DataFrame, capacity: int = LENGTH, per_partition: int = PER_PAR
 
         return one
 
-    waiting, results, turn, parts, count = pieces.select("item", "length"), [], 0, None, pieces.count()
+    def sizes(df: DataFrame) -> tuple[int, int]:
+        """Pieces and sequences; each sequence has one piece at offset 0."""
+        return df.agg(F.count("*"), F.count_if(F.col("offset") == 0)).first()
+
+    waiting, results, turn = pieces.select("item", "length"), [], 0
+    count, before = pieces.count(), None
     while count:
-        parts = -(-count // per_partition) if parts is None else min(parts // 2, -(-count // per_partition)) or 1
-        dealt = waiting.withColumn("part", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(parts)))
+        parts = -(-count // per_partition)
+        dealt = waiting.select("item", "length").withColumn("part", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(parts)))
         done = materialize(dealt.groupBy("part").applyInPandas(packed(turn), "item long, length long, sequence_id long, offset long, final boolean"), f"packed_{turn}")
-        if parts == 1:
-            results.append(done)
+        now = sizes(done)[1]
+        if parts == 1 or before is not None and before - now <= LEAST_SAVED * before:
+            results.append(done if before is None or now <= before else waiting)
             break
         results.append(done.where("final"))
-        waiting = done.where("not final").select("item", "length")
-        count, turn = waiting.count(), turn + 1
+        waiting, turn = done.where("not final"), turn + 1
+        count, before = sizes(waiting)
     placed = pieces.sparkSession.createDataFrame([], "item long, sequence_id long, offset long")
     for result in results:
         placed = placed.unionByName(result.select("item", "sequence_id", "offset"))
@@ -151,11 +160,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
 
 def training_sequences(packed: DataFrame) -> DataFrame:
     """The sequences themselves, from ``pack_documents`` with ``keep_ids``:
-    ``sequence_id, ids``, the pieces' ids in order of their offsets.  A group is
-    one sequence, so it never holds more than a sequence's ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda ids, part: F.concat(ids, part["ids"]))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    ``sequence_id``, ``ids`` (32-bit little-endian), the pieces' ids in order of
+    their offsets, and the pieces' ``doc_ids`` and ``offsets`` in the same order.
+    A group is one sequence, so it never holds more than a sequence's ids."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda ids, part: F.concat(ids, part["ids"]))
+    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"), joined.alias("ids"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
