@@ -1,11 +1,13 @@
 """Licence scan: find known licence notices in documents.
 
-All runs of three words of the templates form an inverted index, in which a
-document's runs are looked up.  Templates so short that the changed words a notice
-may have could break every run of three are indexed by shorter runs.  Each template
-hit along about one diagonal is then aligned with the document word by word within
-a narrow band, which gives the share of the template found and where it lies, in
-spite of changed or missing words.
+Winnowed runs of three words of the templates form an inverted index, in which a
+document's runs are looked up: of every few neighbouring runs the index holds the one
+with the smallest hash, which is enough to hit every stretch of words that a notice has
+unchanged.  Templates so short that the changed words a notice may have could break
+every run of three are indexed by shorter runs.  Each template hit along about one
+diagonal is then aligned with the document word by word within a narrow band, which
+gives the share of the template found and where it lies, in spite of changed or missing
+words.  The words that name the licence and its version have to be there unchanged.
 """
 
 from __future__ import annotations
@@ -24,32 +26,47 @@ from dinerflow.session import read_table
 
 RUN, BAND = 3, 8
 
-#: Notices that authors put on their work, with SPDX identifiers.
+#: Notices that authors put on their work, with SPDX identifiers.  Words in braces tell a
+#: licence from others.  The BSD licences share their first words, so these are just "BSD".
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by the Free Software Foundation, either {version 3 of the License}, or (at your option) {any later version}."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General Public License} as published by the Free Software Foundation; either {version 2 of the License}, or (at your option) {any later version}."),
+    ("BSD", "{Redistribution} and use in {source and binary forms}, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote products} derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice {appear in all copies}."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
+    ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License."),
 )
 
 
-def run_length(words: int, least: float) -> int:
-    """How many words in a row, up to ``RUN``, are sure to be unchanged in a notice
-    that keeps the share ``least`` of its template's ``words``."""
+def sure_stretch(words: int, least: float) -> int:
+    """How many words in a row are sure to be unchanged somewhere in a notice that keeps
+    the share ``least`` of its template's ``words``."""
     changed = int(words * (1 - least) + 1e-9)
-    return max(1, min(RUN, -(-(words - changed) // (changed + 1))))
+    return max(1, -(-(words - changed) // (changed + 1)))
+
+
+def winnowed(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest hash of every ``window`` neighbouring ones."""
+    if len(hashes) <= window:
+        return np.array([hashes.argmin()])
+    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1) + np.arange(len(hashes) - window + 1))
+
+
+def holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of ``phrase`` follow each other somewhere in ``words``."""
+    starts = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    return any(np.array_equal(words[i : i + len(phrase)], phrase) for i in starts.tolist())
 
 
 def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -79,12 +96,15 @@ class LicenceIndex:
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8):
         self.names, self.least = [name for name, _ in templates], least
-        self.words = [word_hashes(text) for _, text in templates]
+        self.words = [word_hashes(re.sub("[{}]", "", text)) for _, text in templates]
+        self.telling = [[word_hashes(phrase) for phrase in re.findall("{(.*?)}", text)] for _, text in templates]
         indexes = defaultdict(lambda: defaultdict(list))
         for t, words in enumerate(self.words):
-            size = run_length(len(words), least)
-            for at, run in enumerate(shingle_hashes(words, size).tolist()):
-                indexes[size][run].append((t, at))
+            stretch = sure_stretch(len(words), least)
+            size = min(RUN, stretch)
+            runs = shingle_hashes(words, size)
+            for at in winnowed(runs, stretch - size + 1).tolist():
+                indexes[size][int(runs[at])].append((t, at))
         self.indexes = []
         for size, places in indexes.items():
             known, maybe = np.array(sorted(places), np.uint64), np.zeros(1 << 16, bool)
@@ -106,7 +126,7 @@ class LicenceIndex:
         found = []
         for (t, _), shift in diagonals.items():
             matched, first, last = align(self.words[t], words, shift)
-            if matched >= self.least * len(self.words[t]):
+            if matched >= self.least * len(self.words[t]) and all(holds(words[first : last + 1], phrase) for phrase in self.telling[t]):
                 found.append((matched, matched / len(self.words[t]), first, last, self.names[t]))
         kept, taken = [], []
         for matched, share, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
@@ -123,8 +143,8 @@ def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """Licence notices in documents (``doc_id``, ``text``), one row per notice:
     ``doc_id, licence, coverage, start, end`` (code points, end exclusive).
 
-    A notice counts if at least the share ``least`` of its template's words
-    match.  Documents without a notice give no row, repeated rows repeat theirs."""
+    A notice counts if at least the share ``least`` of its template's words match,
+    with all that stand in braces in the template.  Documents without a notice give no row, repeated rows repeat theirs."""
     index = LicenceIndex(templates, least)
     schema = pa.schema([("doc_id", pa.int64()), ("licence", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
 
