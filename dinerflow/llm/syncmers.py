@@ -3,8 +3,9 @@
 A stretch of ``K`` characters is an anchor if the smallest of its inner
 stretches of ``S`` characters (by hash) lies at one of its ends.  Whether a
 stretch is chosen depends on nothing outside it, so an edit moves no anchor
-elsewhere in the text, and shared passages keep shared anchors.  A document's
-fingerprint is the sorted list of its smallest distinct anchor hashes, from
+elsewhere in the text, and shared passages keep shared anchors.  A text too short
+to have one is anchored by its smallest stretch.  ``document_anchors`` gives all
+anchors with their positions.  A document's fingerprint is the sorted list of its smallest distinct anchor hashes, from
 which the likeness (Jaccard) of two documents' anchor sets can be estimated.
 """
 
@@ -24,8 +25,6 @@ from dinerflow.llm.words import mix
 from dinerflow.session import materialize, read_table
 
 K, S, SKETCH = 12, 4, 64
-#: Texts of fewer characters have every stretch of ``S`` characters as an anchor.
-SHORT = 100
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,12 +57,21 @@ def anchors(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (mix(whole) >> np.uint64(32)).astype(np.uint32)
 
 
+def smallest_stretch(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The one anchor of a text that has no syncmer, which is fewer than 2 * ``K``
+    characters long: its stretch of ``K`` characters, or all of it, with the smallest
+    hash.  An empty text has none."""
+    size = min(K, len(points))
+    hashes = np.array([xxhash.xxh32_intdigest(points[i : i + size].tobytes()) for i in range(len(points) - size + 1) if size], np.uint32)
+    at = hashes.argsort(kind="stable")[:1]
+    return at, hashes[at]
+
+
 def sketch(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The smallest of a text's anchor hashes, counting an anchor's second, third
     and later occurrences as anchors of their own."""
-    if len(points) < SHORT:
-        size = min(S, len(points))
-        hashes = np.array([xxhash.xxh32_intdigest(points[i : i + size].tobytes()) for i in range(len(points) - size + 1) if size], np.uint32)
+    if not len(hashes):
+        hashes = smallest_stretch(points)[1]
     ordered = np.sort(hashes).astype(np.uint64)
     first = np.searchsorted(ordered, ordered)
     occurrence = (np.arange(len(ordered)) - first).astype(np.uint64)
@@ -167,6 +175,24 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return inner.unionByName(edges.select(*columns))
 
 
+def document_anchors(docs: DataFrame) -> DataFrame:
+    """All anchors of every document (``doc_id``, ``text``), in order: ``doc_id``,
+    ``positions`` (code points) and ``hashes``.  Passages that two texts share have
+    the same hashes at the same distances.  An empty or null text has no anchors."""
+    schema = pa.schema([("doc_id", pa.int64()), ("positions", pa.list_(pa.int64())), ("hashes", pa.list_(pa.int64()))])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                points = code_points(text.as_py() or "")
+                at, hashes = anchors(points)
+                if not len(at):
+                    at, hashes = smallest_stretch(points)
+                yield pa.record_batch([pa.array([doc_id], pa.int64()), pa.array([at], schema.types[1]), pa.array([hashes.astype(np.int64)], schema.types[2])], schema=schema)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, "doc_id long, positions array<long>, hashes array<long>")
+
+
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited form and the next document."""
     return fingerprint_documents(read_table(spark, base_dir, "documents"))
