@@ -1,10 +1,12 @@
-"""Personal data: find and mask e-mail addresses, IP addresses, card and phone numbers.
+"""Personal data: find and mask e-mail addresses, IP addresses, card and phone numbers,
+and secrets such as access tokens.
 
 Strict patterns give the base spans, which always count.  Looser patterns add
-candidates such as ``name (at) host.org`` or a phone number without its country
-code.  Four labelers vote on every span: the strict pattern, a gazetteer (known
-top-level domains, calling codes, card issuers), words before it, and its
-surroundings.  Expectation-maximisation over all vote patterns of the corpus
+candidates such as ``name (at) host.org``, a phone number without its country code,
+or a long run of letters and digits that is assigned to a name.  Four labelers vote on
+every span: the strict pattern (for secrets: whether it looks random), a gazetteer
+(known top-level domains, calling codes, card issuers, forms of keys), words before it,
+and its surroundings.  Expectation-maximisation over all vote patterns of the corpus
 estimates how reliable each labeler is.  Its posteriors train a logistic span
 classifier, which decides on the spans that only the looser patterns found.
 """
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from dinerflow.session import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "secret")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,7 +36,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT = re.compile(r" ?(?:\(at\)|\[at\]) ?", re.I)
 _SPELT_DOMAIN = re.compile(r"[a-z0-9-]+(?:(?: ?(?:\(dot\)|\[dot\]) ?|\.)[a-z0-9-]+)+", re.I)
 _NATIONAL = re.compile(r"(?<![0-9+.-])(?<!\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
+_ASSIGNED = re.compile(r"""[=:] ?["']?([A-Za-z0-9+/_-]{16,}+)(?![.@:(])""")
 
+#: Lengths of hexadecimal keys, and what keys of widely used services start with.
+_HEX_LENGTHS = (32, 40, 48, 64, 96, 128)
+_KEY_STARTS = ("akia", "ghp_", "gho_", "github_pat_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "aiza", "eyj")
 #: Top-level domains, first digits of card numbers and calling codes in common use.
 _DOMAINS = frozenset("com org net edu gov io info biz eu de fr es it nl uk us ca au ch at be pl se no dk fi pt br in jp cn ru".split())
 _ISSUERS = ("34", "36", "37", "38", "4", "51", "52", "53", "54", "55", "60", "62", "65")
@@ -43,6 +50,7 @@ _CONTEXT = {
     "ip": ("ip", "server", "host", "address", "adresse"),
     "card": ("card", "visa", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "fax", "mobil"),
+    "secret": ("token", "secret", "passw", "pwd", "key", "credential", "auth"),
 }
 
 Span = tuple[str, int, int]
@@ -108,6 +116,7 @@ def loose_spans(text: str, base: list[Span]) -> list[Span]:
         if start < m.start() and domain:
             found.append(("email", start, domain.end()))
     found += [("phone", *m.span()) for m in _NATIONAL.finditer(text)]
+    found += [("secret", *m.span(1)) for m in _ASSIGNED.finditer(text)]
     if not found:
         return []
     kept, taken = [], sorted((s, e) for _, s, e in base)
@@ -121,12 +130,22 @@ def loose_spans(text: str, base: list[Span]) -> list[Span]:
     return kept
 
 
+def looks_random(value: str) -> bool:
+    """Whether letters and digits alternate as often as in a random key.  Words, dates
+    and numbers joined by dashes change between the two only a few times."""
+    kinds = [c.isdigit() for c in value if c.isalnum()]
+    return sum(a != b for a, b in zip(kinds, kinds[1:])) * 6 >= len(value)
+
+
 def votes(text: str, span: Span, strict: bool) -> tuple[int, ...]:
     """What the labelers say of a span: 1 for, 0 against, 2 no opinion."""
     kind, start, end = span
     value, before = text[start:end].lower(), text[max(0, start - 24) : start].lower()
     digits = _digits(value)
-    if kind == "email":
+    if kind == "secret":
+        strict = looks_random(text[start:end])
+        known = value.startswith(_KEY_STARTS) or (len(value) in _HEX_LENGTHS and not value.strip("0123456789abcdef"))
+    elif kind == "email":
         known = re.split(r"[.)\] ]", value)[-1] in _DOMAINS
     elif kind == "ip":
         known = 0 < int(value.split(".")[0][-3:]) < 224
@@ -210,7 +229,7 @@ def find_private_data(docs: DataFrame, weights: list[float]) -> DataFrame:
     n_card, n_phone``), ``base_sha256`` (SHA-256 of the base spans as text) and
     ``spans``, all spans as ``kind:start:end`` in code points, comma-joined.
     An empty or null text has no spans."""
-    schema = pa.schema([("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in KINDS), ("base_sha256", pa.string()), ("spans", pa.string())])
+    schema = pa.schema([("doc_id", pa.int64()), *((f"n_{k}", pa.int64()) for k in BASE_KINDS), ("base_sha256", pa.string()), ("spans", pa.string())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +238,7 @@ def find_private_data(docs: DataFrame, weights: list[float]) -> DataFrame:
                 text = value.as_py() or ""
                 base = base_spans(text)
                 n = Counter(s[0] for s in base)
-                rows.append((doc_id, *(n[k] for k in KINDS), hashlib.sha256(_written(base).encode()).hexdigest(), _written(all_spans(text, base, weights))))
+                rows.append((doc_id, *(n[k] for k in BASE_KINDS), hashlib.sha256(_written(base).encode()).hexdigest(), _written(all_spans(text, base, weights))))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, schema.types)], schema=schema)
 
@@ -254,6 +273,6 @@ def mask_private_data(docs: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
-    """E-mail, IP, card and phone spans of every document."""
+    """E-mail, IP, card, phone and secret spans of every document."""
     docs = read_table(spark, base_dir, "documents")
     return find_private_data(docs, fit_span_classifier(docs))
