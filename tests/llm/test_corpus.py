@@ -56,6 +56,16 @@ def test_bad_templates_are_rejected(spark):
     assert {r.template for r in got} == {"h.net/ads/*", "h.net/news/*"}
 
 
+def test_pages_give_the_labels_themselves(spark):
+    good, bad = "<script>var t='###';</script><p>Plain words of a page</p>", "<p>Plain%%% words### of*** a page</p>"
+    rows = [(i, f"http://a.net/x/{'old' if i % 2 else 'new'}/{i}", bad if i % 2 else good) for i in range(100)]
+    rows += [(i, f"http://www.big-casino.net/{i}", good) for i in range(100, 130)] + [(i, "http://b.net/1", None) for i in range(130, 135)] + [(i, f"http://c.net/{i}", good) for i in range(135, 200)]
+    got = pages.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), rules=[("no.host/", "allow")]).collect()
+    assert len(got) == len(rows)
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(1, 100, 2), *range(100, 130)}
+    assert {r.template for r in got if r.page_id < 100} == {"a.net/x/old/*", "a.net/x/new/*"}
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -100,6 +110,19 @@ def test_private_data_is_masked(spark, docs, empty):
     assert private_data.find_private_data(empty, private_data.fit_span_classifier(empty)).count() == 0
 
 
+def test_secrets_are_found(spark):
+    key = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'{prose(i)} token = "{key(i)}" {prose(i + 50)}') for i in range(20)]
+    rows += [(i, f"{prose(i)} see: some-quite-long-name-of-a-page {prose(i + 50)} total: 2024-01-01-2024-12-31") for i in range(20, 40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = private_data.find_private_data(frame, private_data.fit_span_classifier(frame)).collect()
+    texts = dict(rows)
+    for r in found:
+        at = texts[r.doc_id].find(key(r.doc_id))
+        assert r.spans == (f"secret:{at}:{at + 40}" if at >= 0 else "")
+        assert r.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
 def test_quality_keeps_the_good(spark, empty):
     rows = [(i, prose(i) if i % 4 else " ".join(w + "%%%" for w in prose(i).split())) for i in range(400)]
     frame = spark.createDataFrame([(i, t, "own") for i, t in rows], "doc_id long, text string, key string")
@@ -132,10 +155,29 @@ def test_packing(docs, empty):
     assert max(used.values()) <= 256 and len(used) <= sum(used.values()) / 256 + 2
     sequences = packing.training_sequences(packed).collect()
     assert {r.sequence_id: len(r.ids) // 4 for r in sequences} == used
+    pieces = {(r.sequence_id, r.offset): (r.doc_id, bytes(r.ids)) for r in packed.collect()}
+    for r in sequences:
+        own = [pieces[r.sequence_id, at] for at in r.offsets]
+        assert [d for d, _ in own] == r.doc_ids and b"".join(ids for _, ids in own) == bytes(r.ids)
     assert packing.pack_documents(empty, path).count() == 0
     assert packing.lower_bound(np.array([6, 6, 6, 4, 4]), 10) == 3 == packing.best_fit(np.array([6, 6, 6, 4, 4]), 10)[0].max() + 1
 
 
+def test_packing_keeps_groups_bounded(spark, monkeypatch):
+    sizes = random.Random(4)
+    pieces = spark.createDataFrame([(i, sizes.randint(450, 650)) for i in range(4000)], "item long, length long")
+    groups = []
+    monkeypatch.setattr(packing, "materialize", lambda df, label: groups.append(df.cache()) or groups[-1])
+    placed = packing.pack(pieces, per_partition=500).join(pieces, "item").collect()
+    most = [max(r["count"] for r in g.groupBy((F.col("sequence_id") / (1 << 28)).cast("long")).count().collect()) for g in groups]
+    assert max(most) < 650 and len(placed) == 4000
+    used = {}
+    for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + r.length
+    assert max(used.values()) <= packing.LENGTH and len(used) <= 1.01 * (packing.best_fit(np.array([r.length for r in placed]), packing.LENGTH)[0].max() + 1)
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_dir):
     path = tokenizer_file("word_bpe_49k.json")
     token_files.write_token_files(docs, tmp_dir + "/t", path, 2)
@@ -213,6 +255,31 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_passages(empty, items).count() == 0 == decontamination.find_passages(docs, items.limit(0)).count()
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    leaked = prose(500, 40)
+    rows = [(None, prose(1)), (None, f"{prose(2)} {leaked} {prose(3)}"), (None, prose(4)), (None, None), (7, prose(5)), (7, f"{leaked} {prose(6)}")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, leaked), (1, leaked), (None, leaked)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(frame, items).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[4]], key=str)
+    assert decontamination.find_passages(frame, items).count() == 4
+
+
+def test_cut_off_benchmark_passages_are_found(spark):
+    # As many words are missing at the end as a similarity of 0.8 allows.
+    items = [(i, prose(1000 + i, 60)) for i in range(400)]
+    docs = [(i, f"{prose(i)} {' '.join(text.split()[:54])} {prose(5000 + i)}") for i, text in items]
+    plain = lambda text: [tuple(text.split()[i : i + 5]) for i in range(len(text.split()) - 4)]
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.similarity, r.start_word) for r in found.collect()}
+    assert set(got) == {(i, i) for i, _ in items}
+    for i, text in items:
+        words = docs[i][1].split()
+        start = got[i, i][1]
+        ours, item = set(plain(" ".join(words[start : start + 60]))), set(plain(text))
+        assert abs(got[i, i][0] - len(ours & item) / len(ours | item)) < 1e-9
+
+
 def test_licences(spark, empty):
     notice = "Licensed under the APACHE License,\n Version 2.0."
     text = prose(1) + " " + notice + " " + prose(2)
@@ -222,16 +289,33 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty).count() == 0
 
 
+def test_licences_are_told_apart():
+    index = licences.LicenceIndex()
+    named = {
+        "Released under the MIT License.": ["MIT"],
+        "Released under the BSD License.": [],
+        "Licensed under CC BY-ND 4.0.": [],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": [],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the Eclipse License, Version 2.0.": [],
+    }
+    assert {text: [f[0] for f in index.find(f"{prose(1)} {text} {prose(2)}")] for text in named} == named
+
+
 def test_licences_with_as_many_changed_words_as_allowed():
     index, missed = licences.LicenceIndex(), []
-    for _, template in licences.TEMPLATES:
-        words = template.split()
+    for name, template in licences.TEMPLATES:
+        telling = [i for i, w in enumerate(re.sub(r"{(.*?)}", lambda m: " ".join("{" + w for w in m[1].split()), template).split()) if w.startswith("{")]
+        words = re.sub("[{}]", "", template).split()
         most = len(words) // 5
         for first in range(len(words) // most):
             changed = range(first, len(words), len(words) // most)[:most]
             text = " ".join("changed" if i in changed else w for i, w in enumerate(words))
-            if not index.find(f"{prose(1)} {text} {prose(2)}"):
-                missed.append(text)
+            found = [f[0] for f in index.find(f"{prose(1)} {text} {prose(2)}")]
+            if found != ([] if set(changed) & set(telling) else [name]):
+                missed.append((text, found))
     assert missed == []
 
 
@@ -247,3 +331,21 @@ def test_fingerprints(docs, empty):
     assert by_id[2].fingerprint == by_id[21].fingerprint and by_id[22].fingerprint == ""
     assert all(by_id[i].near_edited > 0.4 > by_id[i].near_next for i in range(4, 12))
     assert syncmers.fingerprint_documents(empty).count() == 0
+
+
+def test_fingerprints_of_short_texts(spark):
+    text = " ".join(prose(8).split())[:101]
+    rows = [(1, text[:99]), (2, text), (3, text[:15]), (4, text[:15]), (5, "abc"), (6, "abd")]
+    got = {r.doc_id: r for r in syncmers.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].near_next > 0.8 and got[3].near_next == 1 and got[5].near_next == 0
+    assert all(r.fingerprint for r in got.values())
+
+
+def test_all_anchors_and_their_places(spark, docs):
+    shared = prose(9)
+    frame = spark.createDataFrame([(1, "Before. " + shared), (2, "Some other words " + shared + " end"), (3, "ab"), (4, None)], "doc_id long, text string")
+    got = {r.doc_id: dict(zip(r.positions, r.hashes)) for r in syncmers.document_anchors(frame).collect()}
+    inside = lambda i, start: {at - start: h for at, h in got[i].items() if start <= at <= start + len(shared) - syncmers.K}
+    assert inside(1, 8) == inside(2, 17) and len(inside(1, 8)) > 100
+    assert list(got[3]) == [0] and got[4] == {}
+    assert syncmers.document_anchors(docs).count() == docs.count()
