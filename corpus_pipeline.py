@@ -30,13 +30,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses, card and phone numbers by placeholders."""
+    """Replace e-mail and IP addresses, card and phone numbers and secrets by placeholders."""
     return private_data.mask_private_data(docs, private_data.fit_span_classifier(docs))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 ids."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Tokenize the documents and join their pieces to sequences of up to 2048 ids, with
+    the documents that each sequence is made of."""
+    return packing.training_sequences(packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True))
 
 
 STAGES = [
