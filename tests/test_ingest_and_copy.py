@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from dinerflow.operators import text_models
 from dinerflow.plans import copy, ingest, review_mining
 from dinerflow.plans.ingest import CursorStore, catch_up, ingest_one_window
 
@@ -121,8 +122,16 @@ def test_topics_label_every_review_once(spark, data_dir):
     topics = review_mining.review_topic_clusters(spark, base, k=5)
     n = spark.read.parquet(f"{base}/review_source.parquet").count()
     assert topics.count() == n and topics.select("Id").distinct().count() == n
-    assert {r.topic for r in topics.select("topic").distinct().collect()} <= set(range(5))
-    assert all(len(r.topic_terms) == 8 for r in topics.select("topic_terms").distinct().collect())
+    assert {r.topic for r in topics.select("topic").distinct().collect()} <= {None, *range(5)}
+    assert all(len(r.topic_terms) == 8 for r in topics.where("topic is not null").select("topic_terms").distinct().collect())
+
+
+def test_a_text_without_known_words_has_no_topic(spark):
+    docs = spark.createDataFrame([(i, "pizza oven cheese" if i % 2 else "train rail ticket") for i in range(40)], "Id long, doc string")
+    model = text_models.topic_model(docs, k=2)
+    odd = spark.createDataFrame([(1, "pizza"), (2, "the and"), (3, "")], "Id long, doc string")
+    topics = {r.Id: r.topic for r in text_models.topic_of(model, odd).collect()}
+    assert topics[1] in (0, 1) and topics[2] is None and topics[3] is None
 
 
 def test_window_from_database_is_filtered_in_the_database(spark, tmp_dir):
