@@ -47,9 +47,9 @@ IDF_BUCKETS = 1 << 13
 GROUP = 500
 #: Groups of up to so many texts are compared in full at once.
 SMALL_GROUP = 64
-#: Buckets by which shingles are told to be rare or common, and how many texts with a
-#: leading shingle in common meet in a task; more are dealt over pairs of such parts.
-RARITY_BUCKETS, PART = 1 << 18, 250
+#: How many texts with a leading shingle in common meet in a task; more are dealt over
+#: pairs of such parts.
+PART = 250
 #: Hash values in the broadcast list that keeps texts without any partner out of
 #: the shuffle: at most 16 MB.
 FILTER_VALUES = 1 << 20
@@ -123,33 +123,27 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / total if total else 0.0
 
 
-def _texts_by_bucket(docs: DataFrame, buckets: int) -> tuple[np.ndarray, int]:
-    """How many texts have a shingle of each hash bucket, and the number of texts."""
+def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
+    """IDF by hash bucket, over all documents: ``1 + ln(2 N / (N + df))``.
+
+    The corpus itself is the pseudo-count.  Otherwise the shingles of a large
+    group of near copies, frequent because of the group, would count so little
+    beside each copy's own edits that the copies no longer looked alike."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = np.zeros(buckets, np.int64), 0
+        seen, rows = np.zeros(IDF_BUCKETS, np.int64), 0
         for batch in batches:
             own = [np.unique(shingle_hashes(word_hashes(t.as_py()))) for t in batch.column(0)]
             rows += len(own)
             if own:
-                seen += np.bincount((np.concatenate(own) % np.uint64(buckets)).astype(np.int64), minlength=buckets)
+                seen += np.bincount((np.concatenate(own) % np.uint64(IDF_BUCKETS)).astype(np.int64), minlength=IDF_BUCKETS)
         at = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(np.append(at, -1)), pa.array(np.append(seen[at], rows))], names=["bucket", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(buckets + 1, np.int64)
+    frequency = np.zeros(IDF_BUCKETS + 1, np.int64)
     frequency[counts["bucket"].to_numpy()] = counts["n"].to_numpy()  # the number of texts comes last, as bucket -1
-    return frequency[:-1], int(frequency[-1])
-
-
-def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
-    """IDF by hash bucket, over all documents: ``1 + ln(2 N / (N + df))``.
-
-    The corpus itself is the pseudo-count.  Otherwise the shingles of a large
-    group of near copies, frequent because of the group, would count so little
-    beside each copy's own edits that the copies no longer looked alike."""
-    frequency, rows = _texts_by_bucket(docs, IDF_BUCKETS)
-    rows = max(1, rows)
+    rows, frequency = max(1, int(frequency[-1])), frequency[:-1]
     frequency = np.clip(frequency - np.median(frequency), 0, rows)
     return (1 + np.log(2 * rows / (rows + frequency))).astype(np.float32)
 
@@ -222,23 +216,22 @@ def _linked_in_groups(members: DataFrame, texts: DataFrame, idf: np.ndarray, lea
     return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
-def leading_shingles(hashes: np.ndarray, weights: np.ndarray, texts_by_bucket: np.ndarray, least: float) -> np.ndarray:
+def leading_shingles(hashes: np.ndarray, weights: np.ndarray, idf: np.ndarray, least: float) -> np.ndarray:
     """The rarest shingles of a text that hold just over ``1 - least`` of its weight.
 
     Texts that are ``least`` alike share at least that part of each one's weight.  The
     rarest shingle they share thus comes before the rest is used up, in both of them."""
-    order = np.lexsort((hashes, texts_by_bucket[hashes % np.uint64(len(texts_by_bucket))]))
+    order = np.lexsort((hashes, -idf[hashes % np.uint64(IDF_BUCKETS)]))
     before = weights[order].cumsum(dtype=np.float64) - weights[order]
     return hashes[order[before <= (1 - least + 1e-5) * weights.sum(dtype=np.float64)]]
 
 
 def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """Links (``src``, ``dst``) that join all alike ``texts`` (``node``, ``text``)."""
-    common, _ = _texts_by_bucket(texts, RARITY_BUCKETS)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [leading_shingles(*weighted_shingles(text.as_py(), idf), common, least).view(np.int64) for text in batch.column("text")]
+            found = [leading_shingles(*weighted_shingles(text.as_py(), idf), idf, least).view(np.int64) for text in batch.column("text")]
             nodes = batch.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
             yield pa.record_batch([nodes, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["node", "shingle"])
 
