@@ -2,22 +2,22 @@
 
 * Distinct counts use Spark's HLL sketch aggregate (Apache DataSketches), whose
   small-cardinality modes keep exact coupons, so small groups come out exact.
-* Heavy hitters use the Misra-Gries frequent-items summary.  Each task keeps at
-  most ``k`` counters for its partition; summaries are mergeable (Agarwal et
-  al., "Mergeable Summaries", PODS 2012), so the global summary has at most
-  ``k`` counters and undercounts any item by at most N/(k+1).
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which tasks build
+  from their own rows and Spark merges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerflow.session import materialize
 
+#: A sketch that tracks n items is off by at most this number, divided by n, of its rows.
+SKETCH_ERROR = 3.5
+#: Groups of items that have a sketch of their own.
+PARTS = 32
+
 
 def approx_distinct(c, lg_k: int = 12) -> Column:
     """Estimated distinct non-null values (relative error about 1.6% at lg_k=12)."""
@@ -25,52 +25,21 @@ def approx_distinct(c, lg_k: int = 12) -> Column:
     return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)))
 
 
-def misra_gries(df: DataFrame, item: str, k: int) -> DataFrame:
-    """Frequent-items summary of column ``item``: rows ``(item, count, rows)``
-    where ``count`` undercounts the true frequency by at most N/(k+1) and every
-    item with frequency above N/(k+1) is present.  One extra row per task with
-    a null item carries that task's number of non-null items in ``rows``."""
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained so that it is shipped by value to the Python workers.
-        def reduce(counts: pd.Series) -> pd.Series:
-            if len(counts) <= k:
-                return counts
-            cut = int(counts.nlargest(k + 1).iloc[-1])
-            return counts[counts > cut] - cut
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            s = b[item].dropna()
-            rows += len(s)
-            counts = counts.add(s.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = reduce(counts)
-        counts = reduce(counts)
-        out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64"), "rows": 0})
-        tail = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    partial = df.select(F.col(item).cast("string").alias(item)).mapInPandas(local, "item string, count long, rows long")
-    return partial.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-
-
-def heavy_hitters(df: DataFrame, item: str, share: float, k: int | None = None) -> DataFrame:
-    """Items holding at least ``share`` of the non-null rows, with estimated
-    counts, from one pass of per-task Misra-Gries summaries.
-
-    The summaries are merged by a grouped sum in Spark (at most ``k`` rows per
-    task).  A merged estimate is below the true count by at most N/(k+1) and
-    never above it.  With ``k + 1 >= max(1000, 10/share)`` every item at or
-    above ``share`` keeps an estimate of at least 0.9*share*N, which is the
-    bar used, and estimates are within 0.001*N.  Only N reaches the driver."""
-    if k is None:
-        k = max(1000, int(10 / share) + 1)
-    # Materialised once: both the total and the hits read the merged summary.
-    merged = materialize(misra_gries(df, item, k), "frequent_items")
-    total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
-    bar = 0.9 * share * total
-    return merged.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(bar))).select(
-        F.col("item").alias(item), F.col("count").cast("double").alias("est_reviews")
-    )
+def heavy_hitters(df: DataFrame, item: str, share: float) -> DataFrame:
+    """Items holding at least ``share`` of the non-null rows, with estimated counts.
+
+    All such items are found, and none with less than 0.9 of that share.  Estimates are
+    within 0.001 of the number of rows.  ``share`` is 0.0001 or more.  Items are dealt over ``PARTS`` groups with a
+    sketch each, so no task merges the sketches of all others.  Only the number of rows
+    reaches the driver."""
+    error = min(0.001, 0.05 * share)
+    tracked = min(1_000_000, int(SKETCH_ERROR / error) + 1)
+    most = int(1 / (0.9 * share)) + 1
+    value = F.col(item).cast("string")
+    filled = df.select(value.alias("item")).where("item is not null").groupBy(F.pmod(F.xxhash64("item"), F.lit(PARTS)).alias("part"))
+    top = filled.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"))
+    # Written once: both the total and the hits read the sketches' results.
+    top = materialize(top, "frequent_items")
+    total = top.agg(F.sum("rows")).first()[0] or 0
+    hits = top.selectExpr("inline(top)").where(F.col("count") >= (share - error) * total)
+    return hits.select(F.col("item").alias(item), F.col("count").cast("double").alias("est_reviews"))

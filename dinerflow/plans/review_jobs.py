@@ -342,13 +342,15 @@ def landing_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review ids that break the primary-key rule in the landed batches: the
-    null id and ids on more than one row, with distinct versions and dates."""
+    null id and ids on more than one row, with distinct versions and dates.
+    Versions are told apart by digests, so no text is shuffled."""
     landed = read_table(spark, base_dir, LANDING)
+    version = [F.sha2(c, 256).alias(c) if c in ("Summary", "Text") else F.col(c) for c in landed.columns]
     return (
         landed.groupBy("Id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(F.struct(*landed.columns)).alias("versions"),
+            F.countDistinct(F.struct(*version)).alias("versions"),
             F.countDistinct("date").alias("dates"),
         )
         .where(F.col("Id").isNull() | (F.col("rows") > 1))

@@ -327,6 +327,7 @@ def duplicate_review_texts(spark: SparkSession, base_dir: str, min_length: int =
     space: first id, rows, distinct products and users per text key."""
     df = read_table(spark, base_dir, SOURCE).where(F.col("Text").isNotNull())
     keyed = df.select(text_key("Text").alias("k"), "Id", "ProductId", "UserId").where(F.length("k") >= min_length)
+    keyed = keyed.withColumn("k", F.sha2("k", 256))  # texts are long to shuffle
     return (
         keyed.groupBy("k")
         .agg(

@@ -55,6 +55,12 @@ def test_heavy_hitters_bounds(spark):
     assert all(abs(hits[k] - exact[k]) <= 0.001 * n for k in hits)
 
 
+def test_heavy_hitters_among_more_items_than_are_tracked(spark):
+    rows = spark.range(500_000).selectExpr("if(id % 4 = 0, 'hot', if(id % 9 = 1, 'warm', concat('x', id))) as p")
+    (hit,) = heavy_hitters(rows, "p", 0.2).collect()
+    assert hit.p == "hot" and abs(hit.est_reviews - 125_000) <= 500
+
+
 def test_small_distinct_counts_are_exact(spark):
     rows = [(g, f"u{i % (g * 7 + 1)}") for g in range(1, 15) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, u string")
