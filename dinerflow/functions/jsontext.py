@@ -126,7 +126,7 @@ def has_member(entries, name: str) -> Column:
 
 def quote_json_string(c) -> Column:
     """JSON string literal of a text value (with quotes and escapes)."""
-    return F.regexp_extract(F.to_json(F.array(_col(c))), "^\\[(.*)\\]$", 1)
+    return F.regexp_extract(F.to_json(F.array(_col(c))), "(?s)^\\[(.*)\\]$", 1)
 
 
 def holds_text(entries, parent) -> Column:
