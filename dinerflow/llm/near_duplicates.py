@@ -22,12 +22,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerflow.llm.words import mix, shingle_hashes, word_hashes
@@ -110,11 +109,6 @@ def _codes(hashes: np.ndarray, weights: np.ndarray, functions: np.ndarray, first
     return mix(codes).astype(np.int64)
 
 
-def can_be_alike(a: float, b: float, least: float) -> bool:
-    """Whether texts of these total weights can be ``least`` alike."""
-    return min(a, b) >= (least - 1e-5) * max(a, b)
-
-
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two weighted shingle sets."""
     _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -123,6 +117,31 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return shared / total if total else 0.0
 
 
+def alike_across(texts: list[tuple[np.ndarray, np.ndarray]], components: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """Pairs of places in ``texts`` that join all alike texts of different ``components``,
+    which are numbered from 0 in ascending order.
+
+    Each text is compared at once with all texts of the components before its own."""
+    vocabulary = np.unique(np.concatenate([hashes for hashes, _ in texts]))
+    places = np.concatenate([np.searchsorted(vocabulary, hashes).astype(np.int32) for hashes, _ in texts])
+    weights = np.concatenate([w for _, w in texts])
+    ends = np.cumsum([len(w) for _, w in texts])
+    totals = np.array([w.sum(dtype=np.float64) for _, w in texts])
+    own, joined = np.zeros(len(vocabulary), np.float32), np.arange(components[-1] + 1)
+    for i, first in enumerate(np.searchsorted(components, components).tolist()):
+        if first and totals[i]:
+            mine = slice(ends[i - 1], ends[i])
+            own[places[mine]] = weights[mine]
+            shared = np.append(0, np.minimum(own[places[: ends[first - 1]]], weights[: ends[first - 1]]).cumsum(dtype=np.float64))[ends[:first]]
+            own[places[mine]] = 0
+            shared = np.diff(shared, prepend=0)
+            for other in np.flatnonzero(shared >= least * (totals[:first] + totals[i] - shared)).tolist():
+                a, b = joined[components[other]], joined[components[i]]
+                if a != b:
+                    joined[joined == b] = a
+                    yield other, i
+
+
 def inverse_document_frequency(docs: DataFrame) -> np.ndarray:
     """IDF by hash bucket, over all documents: ``1 + ln(2 N / (N + df))``.
 
@@ -191,29 +210,20 @@ def _compared(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
 
 def _linked_in_groups(members: DataFrame, texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Links (``src``, ``dst``) that join all alike texts of each small group.
+    """Links (``src``, ``dst``) that join all alike texts of each group.
 
-    ``members`` has a row per ``group`` and ``node``.  Texts that earlier links of
-    the group have joined aren't compared again."""
+    ``members`` has a row per ``group`` and ``node``, with the ``component`` that earlier
+    links have put it in.  Texts that are joined already aren't compared.  The number of
+    tasks is fixed, since the comparisons take long however few bytes the texts have."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        joined: list[list[tuple[str, tuple, float]]] = []
-        links = []
-        for node, text in sorted(zip(group["node"], group["text"])):
-            shingles, apart = weighted_shingles(text, idf), []
-            weight = float(shingles[1].sum(dtype=np.float64))
-            own = [(node, shingles, weight)]
-            for others in joined:
-                match = next((name for name, known, total in others if can_be_alike(total, weight, least) and similarity(known, shingles) >= least), None)
-                if match is None:
-                    apart.append(others)
-                else:
-                    links.append((match, node))
-                    own = others + own
-            joined = [*apart, own]
-        return pd.DataFrame(links, columns=["src", "dst"])
-
-    return members.join(texts, "node").groupBy("group").applyInPandas(link, "src string, dst string")
+        group = group.sort_values(["component", "node"])
+        nodes, components = group["node"].to_list(), group["component"].to_numpy()
+        found = alike_across([weighted_shingles(text, idf) for text in group["text"]], np.unique(components, return_inverse=True)[1], least)
+        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["src", "dst"])
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.join(texts.select("node", "text"), "node").repartition(tasks, "group").groupBy("group").applyInPandas(link, "src string, dst string")
 
 
 def leading_shingles(hashes: np.ndarray, weights: np.ndarray, idf: np.ndarray, least: float) -> np.ndarray:
@@ -227,7 +237,8 @@ def leading_shingles(hashes: np.ndarray, weights: np.ndarray, idf: np.ndarray, l
 
 
 def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Links (``src``, ``dst``) that join all alike ``texts`` (``node``, ``text``)."""
+    """Links (``src``, ``dst``) that join all alike ``texts`` (``node``, ``text`` and the
+    ``component`` that earlier links have put it in)."""
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,26 +246,38 @@ def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float)
             nodes = batch.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
             yield pa.record_batch([nodes, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["node", "shingle"])
 
-    leading = materialize(texts.select("node", "text").mapInArrow(lead, "node string, shingle long"), "leading_shingles")
-    shared = leading.groupBy("shingle").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
+    leading = materialize(texts.select("node", "text").mapInArrow(lead, "node string, shingle long"), "leading_shingles").join(texts.select("node", "component"), "node")
+    apart = F.min("component") != F.max("component")
+    shared = leading.groupBy("shingle").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"), apart.alias("apart")).where("apart")
     members = leading.join(materialize(shared, "shared_shingles"), "shingle").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    met = members.select("shingle", "node", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    groups = met.groupBy("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    met = members.select("shingle", "node", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    groups = met.groupBy("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(_members(), apart.alias("apart"))
     # Near copies meet at many shingles, in nearly the same groups; those with the same
     # smallest text are one, of at most PART texts for each of its leading shingles.
-    merged = groups.where(F.size("nodes") > 1).select("nodes").distinct().select(F.get("nodes", F.lit(0)).alias("group"), F.explode("nodes").alias("node"))
+    merged = groups.where("apart").select("members").distinct().select(F.get("members", F.lit(0))["node"].alias("group"), F.inline("members"))
     return _linked_in_groups(merged.distinct(), texts, idf, least)
 
 
+def _members() -> Column:
+    """The texts of a group with their components, in order."""
+    return F.sort_array(F.collect_list(F.struct("node", "component"))).alias("members")
+
+
+def _joined(linked: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts of ``linked`` (``node``, ``component``) after more ``links``."""
+    known = linked.where("node != component").select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    return materialize(connected_components(linked, known.unionByName(links)), "linked_texts")
+
+
 def _near_the_rest(compared: DataFrame, left: DataFrame, least: float) -> DataFrame:
-    """The ``node`` of every text like its centre that can also be like a text of
-    ``left``, which is unlike the same centre.
+    """The ``node`` of every text that was compared with the same centre as a text of
+    ``left`` and can be like it.
 
     By the triangle inequality, two texts whose similarities to the centre differ
     by more than ``1 - least`` are not alike."""
-    closest = materialize(left.groupBy("centre").agg(F.max("similarity").alias("closest")), "closest_left")
-    within = F.col("similarity") <= F.col("closest") + (1 - least + 1e-6)
-    return compared.where(F.col("similarity") >= least).join(closest, "centre").where(within).select("node")
+    reach = 1 - least + 1e-6
+    bounds = left.groupBy("centre").agg((F.min("similarity") - reach).alias("low"), (F.max("similarity") + reach).alias("high"))
+    return compared.join(materialize(bounds, "closest_left"), "centre").where(F.col("similarity").between(F.col("low"), F.col("high"))).select("node")
 
 
 def _with_a_partner(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -293,18 +316,20 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     pairs = grouped.where("node != centre").select("centre", "node").distinct()
     compared = materialize(_compared(pairs, known, idf), "compared")
     alike = F.col("similarity") >= least
-    links = [compared.where(alike).select(F.col("centre").alias("src"), F.col("node").alias("dst"))]
-    left = materialize(grouped.join(compared.where(~alike), ["centre", "node"]), "unlike_centre")
-    small = left.where(F.col("size").between(3, SMALL_GROUP)).select("band").distinct()
-    groups = grouped.join(small, "band").groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    groups = groups.select("nodes").distinct().select(F.xxhash64("nodes").alias("group"), F.explode("nodes").alias("node"))
-    links.append(materialize(_linked_in_groups(groups, known, idf, least), "group_links"))
-    crowded = left.where(F.col("size") > SMALL_GROUP)
-    again = crowded.select("node").unionByName(_near_the_rest(compared, crowded, least)).distinct()
-    rest = materialize(known.join(again, "node"), "crowded_texts")
-    links.append(materialize(_linked_by_leading_shingles(rest, idf, least), "leading_links"))
-    edges = reduce(DataFrame.unionByName, links)
-    components = materialize(connected_components(texts, edges).join(texts.select("node", "doc_id"), "node"), "copy_components")
+    links = compared.where(alike).select(F.col("centre").alias("src"), F.col("node").alias("dst"))
+    linked = _joined(sharing.select("node", F.col("node").alias("component")).distinct(), links)
+    # Only texts that no chain of links joins yet need more comparisons.
+    small = grouped.where(F.col("size").between(3, SMALL_GROUP)).join(linked, "node").groupBy("band").agg(_members(), (F.min("component") != F.max("component")).alias("apart"))
+    groups = small.where("apart").select("members").distinct().select(F.xxhash64("members").alias("group"), F.inline("members"))
+    linked = _joined(linked, materialize(_linked_in_groups(groups, known, idf, least), "group_links"))
+    crowded = grouped.where(F.col("size") > SMALL_GROUP).select("centre", "node").distinct().join(compared.where(~alike), ["centre", "node"])
+    centres = linked.select(F.col("node").alias("centre"), F.col("component").alias("joined"))
+    left = materialize(crowded.join(linked, "node").join(centres, "centre").where("component != joined").select("centre", "node", "similarity"), "crowded_left")
+    again = left.select("node").unionByName(_near_the_rest(compared, left, least)).distinct()
+    rest = materialize(known.join(again, "node").join(linked, "node"), "crowded_texts")
+    linked = _joined(linked, materialize(_linked_by_leading_shingles(rest, idf, least), "leading_links"))
+    component = F.coalesce("component", "node").alias("component")
+    components = materialize(texts.join(linked, "node", "left").select("node", component, "doc_id"), "copy_components")
     smallest = materialize(components.groupBy("component").agg(F.min("doc_id").alias("class_id")), "copy_classes")
     classes = components.join(smallest, "component").select("node", "class_id")
     return signed.select("doc_id", "node").join(classes, "node").select("doc_id", "class_id")

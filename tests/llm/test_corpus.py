@@ -229,6 +229,19 @@ def test_near_duplicates_among_texts_with_a_common_passage(spark):
     assert {(a, b) for a in classes for b in range(a) if classes[a] == classes[b]} == alike
 
 
+def test_only_texts_of_different_components_are_compared():
+    rng = np.random.default_rng(5)
+    base = [rng.choice(1000, 60, replace=False) for _ in range(4)]
+    texts = [np.unique(np.append(base[i % 4][: 60 - i // 4], 1000 + i)).astype(np.uint64) for i in range(24)]
+    weighted = [(t, np.ones(len(t), np.float32)) for t in texts]
+    alike = {(a, b) for b in range(24) for a in range(b) if near_duplicates.similarity(weighted[a], weighted[b]) >= 0.8}
+    assert alike == {(a, b) for b in range(24) for a in range(b) if a % 4 == b % 4}
+    assert list(near_duplicates.alike_across(weighted, np.zeros(24, int), 0.8)) == []
+    found = list(near_duplicates.alike_across(weighted, np.arange(24), 0.8))
+    assert set(found) <= alike and len(found) == 20
+    assert list(near_duplicates.alike_across(weighted, np.arange(24) // 12, 0.8)) == [(0, 12)]
+
+
 def test_near_duplicates_linked_through_a_member_of_a_large_group(spark):
     words = [f"w{i}" for i in range(200)]
     texts = [" ".join([*words, f"copy{i}"]) for i in range(100)]
