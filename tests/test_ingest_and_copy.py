@@ -134,6 +134,19 @@ def test_a_text_without_known_words_has_no_topic(spark):
     assert topics[1] in (0, 1) and topics[2] is None and topics[3] is None
 
 
+def test_topic_steps_do_not_read_the_texts_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, "pizza oven cheese" if i % 2 else "train rail ticket") for i in range(40)], "Id long, doc string")
+    text_models.topic_model(docs.select("Id", counted("doc").alias("doc")), k=2)
+    assert read.value <= 4 * 40
+
+
 def test_window_from_database_is_filtered_in_the_database(spark, tmp_dir):
     url = copy.derby_url("test_window_source")
     src = reviews(spark, [NOON - 5, NOON, NOON + 100, NOON + 86400, 1356998400 + 5])
