@@ -75,9 +75,11 @@ def first_arrival_stream(landed: DataFrame, out_dir: str, checkpoint: str) -> No
         # Defined here so that it travels to the Python workers by value.
         if state.exists:
             return
-        frame = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         state.update((True,))
-        yield frame.sort_values("landed_at", kind="mergesort").head(1)[columns]
+        # Most ids come once; sorting a single row takes longer than all the rest.
+        yield (frame if len(frame) == 1 else frame.sort_values("landed_at", kind="mergesort").head(1))[columns]
 
     schema = landed.schema
     firsts = landed.where(F.col("Id").isNotNull()).groupBy("Id").applyInPandasWithState(
