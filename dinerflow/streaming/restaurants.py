@@ -45,9 +45,11 @@ def first_seen_stream(files: DataFrame, out_dir: str, checkpoint: str) -> None:
         # Defined here so that it travels to the Python workers by value.
         if state.exists:
             return
-        frame = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         state.update((True,))
-        yield frame.sort_values(order, kind="mergesort").head(1)[columns]
+        # Most ids come once; sorting a single row takes longer than all the rest.
+        yield (frame if len(frame) == 1 else frame.sort_values(order, kind="mergesort").head(1))[columns]
 
     flat = chunks.flatten_chunks(files, keep=("chunk_id", "received_at")).where(F.col("restaurant_id").isNotNull())
     firsts = flat.groupBy("restaurant_id").applyInPandasWithState(
