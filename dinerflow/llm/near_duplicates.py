@@ -13,6 +13,7 @@ some turn out unlike the centre, a small group is then compared in full, within
 one task.  In a large group, such as texts that share a common passage, those left
 over are matched by their leading shingles, rarest first, that hold just over 20% of
 a text's weight: two texts that are 80% alike always have one of these in common.
+Those with one that is frequent meet once around their centre, two parts at a time.
 Texts that are like the centre go with them if they can be like one left over: one
 minus the similarity is a metric, so the similarities to the centre rule out most.
 """
@@ -46,8 +47,7 @@ IDF_BUCKETS = 1 << 13
 GROUP = 500
 #: Groups of up to so many texts are compared in full at once.
 SMALL_GROUP = 64
-#: How many texts with a leading shingle in common meet in a task; more are dealt over
-#: pairs of such parts.
+#: Texts around one centre are dealt over parts of about so many; two parts meet in a task.
 PART = 250
 #: Hash values in the broadcast list that keeps texts without any partner out of
 #: the shuffle: at most 16 MB.
@@ -236,26 +236,43 @@ def leading_shingles(hashes: np.ndarray, weights: np.ndarray, idf: np.ndarray, l
     return hashes[order[before <= (1 - least + 1e-5) * weights.sum(dtype=np.float64)]]
 
 
-def _linked_by_leading_shingles(texts: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+def _linked_by_leading_shingles(texts: DataFrame, around: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
     """Links (``src``, ``dst``) that join all alike ``texts`` (``node``, ``text`` and the
-    ``component`` that earlier links have put it in)."""
+    ``component`` that earlier links have put it in).
+
+    Texts meet where they have a leading shingle in common.  Those with one that many
+    texts have meet once per centre instead (see ``_dealt_around_centres``)."""
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [leading_shingles(*weighted_shingles(text.as_py(), idf), idf, least).view(np.int64) for text in batch.column("text")]
-            nodes = batch.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
-            yield pa.record_batch([nodes, pa.array(np.concatenate([np.empty(0, np.int64), *found]))], names=["node", "shingle"])
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            columns = [batch.column("node").take(rows), batch.column("component").take(rows), pa.array(np.concatenate([np.empty(0, np.int64), *found]))]
+            yield pa.record_batch(columns, names=["node", "component", "shingle"])
 
-    leading = materialize(texts.select("node", "text").mapInArrow(lead, "node string, shingle long"), "leading_shingles").join(texts.select("node", "component"), "node")
+    leading = materialize(texts.select("node", "component", "text").mapInArrow(lead, "node string, component string, shingle long"), "leading_shingles")
     apart = F.min("component") != F.max("component")
-    shared = leading.groupBy("shingle").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"), apart.alias("apart")).where("apart")
-    members = leading.join(materialize(shared, "shared_shingles"), "shingle").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    met = members.select("shingle", "node", "component", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    groups = met.groupBy("shingle", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(_members(), apart.alias("apart"))
-    # Near copies meet at many shingles, in nearly the same groups; those with the same
-    # smallest text are one, of at most PART texts for each of its leading shingles.
-    merged = groups.where("apart").select("members").distinct().select(F.get("members", F.lit(0))["node"].alias("group"), F.inline("members"))
-    return _linked_in_groups(merged.distinct(), texts, idf, least)
+    shared = materialize(leading.groupBy("shingle").agg(F.count("*").alias("size"), apart.alias("apart")).where("apart"), "shared_shingles")
+    few = leading.join(shared.where(F.col("size") <= SMALL_GROUP), "shingle").groupBy("shingle").agg(_members())
+    # Texts often meet at several shingles; groups with the same smallest text are one.
+    merged = few.select("members").distinct().select(F.get("members", F.lit(0))["node"].alias("group"), F.inline("members")).distinct()
+    crowded = leading.join(shared.where(F.col("size") > SMALL_GROUP), "shingle", "left_semi").select("node").distinct()
+    dealt = _dealt_around_centres(around.join(materialize(crowded, "crowded_shingles"), "node"))
+    return _linked_in_groups(merged.unionByName(dealt), texts, idf, least)
+
+
+def _dealt_around_centres(around: DataFrame) -> DataFrame:
+    """Groups (``group``, ``node``, ``component``) of up to two parts of about ``PART`` texts
+    each, in which every text meets all others around its centre.
+
+    ``around`` has ``centre, node, component`` and ``joined``: whether the text is in the
+    centre's component.  Those that are don't meet each other."""
+    parts = [F.ceil(F.count_if(side) / PART).cast("int").alias(name) for side, name in ((F.col("joined"), "inner"), (~F.col("joined"), "outer"))]
+    sizes = materialize(around.groupBy("centre").agg(*parts).where("outer > 0"), "crowd_sizes")
+    number = F.when(F.col("joined"), F.pmod(F.xxhash64("node"), F.greatest("inner", F.lit(1)))).otherwise(F.col("inner") + F.pmod(F.xxhash64("node"), "outer"))
+    others = F.sequence(F.when(F.col("joined"), F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    met = around.join(sizes, "centre").withColumns({"part": number.cast("int"), "other": F.explode(others)}).where("part != other or inner + outer = 1")
+    return met.select(F.concat_ws("-", "centre", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "node", "component")
 
 
 def _members() -> Column:
@@ -270,14 +287,14 @@ def _joined(linked: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _near_the_rest(compared: DataFrame, left: DataFrame, least: float) -> DataFrame:
-    """The ``node`` of every text that was compared with the same centre as a text of
-    ``left`` and can be like it.
+    """``centre`` and ``node`` of every text that was compared with the same centre as a
+    text of ``left`` and can be like it.
 
     By the triangle inequality, two texts whose similarities to the centre differ
     by more than ``1 - least`` are not alike."""
     reach = 1 - least + 1e-6
     bounds = left.groupBy("centre").agg((F.min("similarity") - reach).alias("low"), (F.max("similarity") + reach).alias("high"))
-    return compared.join(materialize(bounds, "closest_left"), "centre").where(F.col("similarity").between(F.col("low"), F.col("high"))).select("node")
+    return compared.join(materialize(bounds, "closest_left"), "centre").where(F.col("similarity").between(F.col("low"), F.col("high"))).select("centre", "node")
 
 
 def _with_a_partner(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -325,9 +342,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     crowded = grouped.where(F.col("size") > SMALL_GROUP).select("centre", "node").distinct().join(compared.where(~alike), ["centre", "node"])
     centres = linked.select(F.col("node").alias("centre"), F.col("component").alias("joined"))
     left = materialize(crowded.join(linked, "node").join(centres, "centre").where("component != joined").select("centre", "node", "similarity"), "crowded_left")
-    again = left.select("node").unionByName(_near_the_rest(compared, left, least)).distinct()
-    rest = materialize(known.join(again, "node").join(linked, "node"), "crowded_texts")
-    linked = _joined(linked, materialize(_linked_by_leading_shingles(rest, idf, least), "leading_links"))
+    near = _near_the_rest(compared, left, least).join(linked, "node").join(centres, "centre")
+    around = materialize(near.select("centre", "node", "component", (F.col("component") == F.col("joined")).alias("joined")), "texts_around_centres")
+    rest = materialize(known.join(around.select("node", "component").distinct(), "node"), "crowded_texts")
+    linked = _joined(linked, materialize(_linked_by_leading_shingles(rest, around, idf, least), "leading_links"))
     component = F.coalesce("component", "node").alias("component")
     components = materialize(texts.join(linked, "node", "left").select("node", component, "doc_id"), "copy_components")
     smallest = materialize(components.groupBy("component").agg(F.min("doc_id").alias("class_id")), "copy_classes")

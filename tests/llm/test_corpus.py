@@ -259,6 +259,21 @@ def test_near_duplicates_linked_through_a_member_of_a_large_group(spark):
     assert [i for i in range(140) if classes[i] != 0] == []
 
 
+def test_tasks_that_compare_a_large_group_stay_small(spark, monkeypatch):
+    passage = [f"shared{i}" for i in range(120)]
+    texts = [" ".join([*passage, *(f"own{i}n{n}" for n in range(10))]) for i in range(1000)]
+    sizes, link = [], near_duplicates._linked_in_groups
+
+    def counted(members, *others):
+        sizes.extend(r["count"] for r in members.groupBy("group").count().collect())
+        return link(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_linked_in_groups", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.class_id == r.doc_id for r in near_duplicates.near_duplicate_classes(docs).collect())
+    assert near_duplicates.PART < max(sizes) < 2.5 * near_duplicates.PART
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = spark.createDataFrame([(1, " ".join(prose(5).upper().split()[20:60])), (2, prose(777, 40)), (3, None), (4, "")], "item_id long, text string")
     found = [(r.doc_id, r.item_id, r.start_word) for r in decontamination.find_passages(docs, items).collect()]
