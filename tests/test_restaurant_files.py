@@ -10,10 +10,12 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dinerflow.plans.listing_history import add_crawls, listing_periods
 from dinerflow.plans.restaurant_files import load_restaurant_files
+from dinerflow.sinks.files import overwrite_partitions
 from dinerflow.sinks.named_text import write_named_text
 
 FIELDS = ["name", "rating", "rating_count", "cost", "address", "cuisine", "lic_no"]
@@ -106,3 +108,14 @@ def test_history_in_any_order_of_arrival(spark, tmp_dir, seed):
         add_crawls(spark, spark.createDataFrame(part, "doc_id long, file_name string, received_at timestamp_ntz, body string"), tmp_dir)
     got = listing_periods(spark.read.parquet(f"{tmp_dir}/crawls")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain_history(documents)))
+
+
+def test_partitions_are_put_in_place_one_by_one_only_where_there_can_be_some_already(spark, tmp_path, monkeypatch):
+    used, option = [], DataFrameWriter.option
+    monkeypatch.setattr(DataFrameWriter, "option", lambda self, key, value: used.append(key) or option(self, key, value))
+    folder = str(tmp_path / "flat")
+    overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, name string"), folder, "doc_id")
+    assert used == []
+    overwrite_partitions(spark.createDataFrame([(2, "c"), (3, "d")], "doc_id long, name string"), folder, "doc_id")
+    assert used == ["partitionOverwriteMode"]
+    assert {tuple(r) for r in spark.read.parquet(folder).select("doc_id", "name").collect()} == {(1, "a"), (2, "c"), (3, "d")}
