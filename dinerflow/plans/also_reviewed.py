@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,28 @@ from dinerflow.operators.reviews import valid_score
 from dinerflow.session import materialize, read_table
 
 
+#: Pairs of sets that one task finds and counts, on average: about 100 MB.
+PAIRS = 1_000_000
+
+
+def meeting_sets(own: DataFrame, pairs_per_task: int = PAIRS) -> tuple[DataFrame, int]:
+    """Each two sets (``set``, ``other_set``, the smaller first) once per member that they
+    share, and the number of tasks they are found in.
+
+    ``own`` has distinct rows of ``set`` and ``member``.  A few rows can give very many
+    pairs, so the tasks follow from the pairs and not from the size of ``own``, and the
+    sets of a member with too many pairs for one task are dealt over several."""
+    counts = own.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    counts = materialize(counts.select("member", (F.col("sets") * (F.col("sets") - 1) / 2).alias("pairs")), "member_pairs")
+    tasks = max(own.sparkSession.sparkContext.defaultParallelism, math.ceil((counts.agg(F.sum("pairs")).first()[0] or 0) / pairs_per_task))
+    dealt = own.join(counts, "member").withColumn("shares", F.ceil(F.col("pairs") / pairs_per_task).cast("int"))
+    one = dealt.select("member", F.pmod(F.xxhash64("set"), "shares").cast("int").alias("share"), "set")
+    other = dealt.select("member", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("set").alias("other_set"))
+    key = ["member", "share"]
+    met = one.repartition(tasks, *key).join(other.repartition(tasks, *key), key).where("set < other_set")
+    return met.select("set", "other_set"), tasks
+
+
 def most_similar_sets(members: DataFrame, owner: str, member: str, k: int) -> DataFrame:
     """For every ``owner``, the ``k`` others whose sets of ``member`` values are most
     alike by Jaccard similarity, and all that tie with the last: ``owner, other, shared,
@@ -16,8 +40,7 @@ def most_similar_sets(members: DataFrame, owner: str, member: str, k: int) -> Da
 
     Owners with equal sets, such as all that have the same single member, are compared
     as one.  Equal sets are told by two 64-bit sums of hashes and their size, so none
-    is gathered.  The sets are read back from a table before they are joined with each
-    other, which lets Spark split the join for a member of very many sets."""
+    is gathered."""
     pairs = materialize(members.select(F.col(owner).alias("owner"), F.col(member).alias("member")).dropna().distinct(), "set_members")
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"hash_{seed}") for seed in (1, 2)]
     described = materialize(pairs.groupBy("owner").agg(F.count("*").alias("size"), *hashes), "described_sets")
@@ -26,11 +49,11 @@ def most_similar_sets(members: DataFrame, owner: str, member: str, k: int) -> Da
     owners = materialize(described.join(named, key).select("owner", "set", "size", "owners"), "set_owners")
     sets = owners.where("owner = set").select("set", "size", "owners")
     own = materialize(pairs.join(sets, F.col("owner") == F.col("set")).select("set", "member"), "distinct_sets")
-    meeting = own.join(own.select(F.col("set").alias("other_set"), "member"), "member").where("set < other_set")
+    meeting, tasks = meeting_sets(own)
     shared = materialize(meeting.groupBy("set", "other_set").agg(F.count("*").alias("shared")), "shared_members")
     both = shared.unionByName(shared.select(F.col("other_set").alias("set"), F.col("set").alias("other_set"), "shared"))
     sizes = sets.select(F.col("set").alias("other_set"), F.col("size").alias("other_size"), F.col("owners").alias("others"))
-    compared = both.join(sets, "set").join(sizes, "other_set")
+    compared = both.join(sets, "set").join(sizes, "other_set").repartition(tasks, "set")
     compared = compared.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared")))
     # Owners that are more alike: the others of the same set, and those of closer sets.
     up_to = F.sum("others").over(Window.partitionBy("set").orderBy(F.desc("similarity")))

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from dinerflow.plans.also_reviewed import most_similar_sets
+from dinerflow.plans.also_reviewed import meeting_sets, most_similar_sets
 from dinerflow.plans.search_index import read_search_index, search, write_search_index
 
 
@@ -42,3 +42,11 @@ def test_similar_sets_equal_all_pairs(spark):
             expected |= {(a, b, len(own & sets[b]), s) for b, s in alike.items() if s >= last[0]}
         found = most_similar_sets(spark.createDataFrame(rows, "o string, m string"), "o", "m", k).collect()
         assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_tasks_follow_from_the_pairs_and_a_member_of_many_sets_is_dealt_over_several(spark):
+    rows = [(f"s{i:02}", "everywhere") for i in range(30)] + [("s01", "b"), ("s02", "b"), ("s03", "alone")]
+    met, tasks = meeting_sets(spark.createDataFrame(rows, "set string, member string"), pairs_per_task=20)
+    assert tasks >= 436 / 20
+    pairs = [(f"s{i:02}", f"s{j:02}") for i in range(30) for j in range(i + 1, 30)]
+    assert sorted(map(tuple, met.collect())) == sorted([*pairs, ("s01", "s02")])
