@@ -357,13 +357,14 @@ def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFram
     """``docs`` with one document of each class: the one whose id is the class's.
 
     Of several rows with that id one stays.  Rows without an id all stay."""
-    classes = near_duplicate_classes(docs, least).where("doc_id = class_id")
-    kept = materialize(classes.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("kept_rows")), "kept_documents")
-    once, repeated = kept.where("kept_rows = 1"), kept.where("kept_rows > 1")
-    result = docs.join(once, docs["doc_id"] == once["kept_id"], "left_semi").unionByName(docs.where(docs["doc_id"].isNull()))
+    rows = near_duplicate_classes(docs, least).dropna(subset="doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.count_if(F.col("doc_id") == F.col("class_id")).alias("kept_rows"))
+    # Fewer are dropped than kept, so this list is the one more often short enough to broadcast.
+    others = materialize(rows.where("kept_rows != 1"), "dropped_documents")
+    result = docs.join(others, docs["doc_id"] == others["id"], "left_anti")
+    repeated = others.where("kept_rows > 1")
     if repeated.isEmpty():
         return result
-    return result.unionByName(docs.join(repeated, docs["doc_id"] == repeated["kept_id"], "left_semi").dropDuplicates(["doc_id"]))
+    return result.unionByName(docs.join(repeated, docs["doc_id"] == repeated["id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def document_classes(spark: SparkSession, base_dir: str) -> DataFrame:

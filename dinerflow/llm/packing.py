@@ -158,14 +158,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, length: int
     return pieces.where(~whole).join(placed, "item").unionByName(alone).drop("item")
 
 
-def training_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences themselves, from ``pack_documents`` with ``keep_ids``:
-    ``sequence_id``, ``ids`` (32-bit little-endian), the pieces' ids in order of
-    their offsets, and the pieces' ``doc_ids`` and ``offsets`` in the same order.
-    A group is one sequence, so it never holds more than a sequence's ids."""
+def training_sequences(packed: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The sequences themselves, from ``pack_documents`` with ``keep_ids`` and the same
+    ``length``: ``sequence_id``, ``ids`` (32-bit little-endian), the pieces' ids in order
+    of their offsets, and the pieces' ``doc_ids`` and ``offsets`` in the same order.
+
+    A group is one sequence, so it never holds more than a sequence's ids.  A piece that
+    fills a sequence is one already and isn't shuffled."""
+    alone = (F.col("length") == length) & (F.col("sequence_id") < 0)
+    whole = packed.where(alone).select("sequence_id", F.array("doc_id").alias("doc_ids"), F.array("offset").alias("offsets"), "ids")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda ids, part: F.concat(ids, part["ids"]))
-    return packed.groupBy("sequence_id").agg(parts).select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"), joined.alias("ids"))
+    grouped = packed.where(~alone).groupBy("sequence_id").agg(parts)
+    return grouped.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"), joined.alias("ids")).unionByName(whole)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -163,6 +163,14 @@ def test_packing(docs, empty):
     assert packing.lower_bound(np.array([6, 6, 6, 4, 4]), 10) == 3 == packing.best_fit(np.array([6, 6, 6, 4, 4]), 10)[0].max() + 1
 
 
+def test_pieces_that_fill_a_sequence_stay_as_they_are(spark):
+    rows = [(1, 0, -1, 0, 2, b"aaaabbbb"), (2, 0, 7, 0, 1, b"cccc"), (3, 0, 7, 1, 1, b"dddd")]
+    packed = spark.createDataFrame(rows, "doc_id long, piece int, sequence_id long, offset long, length long, ids binary")
+    sequences = packing.training_sequences(packed, 2)
+    assert {r.sequence_id: (r.doc_ids, r.offsets, bytes(r.ids)) for r in sequences.collect()} == {-1: ([1], [0], b"aaaabbbb"), 7: ([2, 3], [0, 1], b"ccccdddd")}
+    assert packing.training_sequences(packed.where("sequence_id < 0"), 2).count() == 1
+
+
 def test_packing_keeps_groups_bounded(spark, monkeypatch):
     sizes = random.Random(4)
     pieces = spark.createDataFrame([(i, sizes.randint(450, 650)) for i in range(4000)], "item long, length long")
