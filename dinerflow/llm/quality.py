@@ -33,7 +33,7 @@ def _tokens(run: str) -> bytes:
     return np.array([xxhash.xxh3_64_intdigest(t) for t in _TOKEN.findall(run.lower())], np.uint64).tobytes()
 
 
-_HASHES = Memo(_tokens)
+_HASHES = Memo(_tokens, limit=200_000)
 
 
 def ngram_buckets(text: str | None) -> np.ndarray:

@@ -17,15 +17,33 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 class Memo(dict):
     """A dictionary that computes missing values with ``self.make(key)`` and
     forgets everything once it holds ``limit`` entries, so that a task's memory
-    stays bounded while frequent words are worked out once."""
+    stays bounded while frequent words are worked out once.
+
+    A Python worker goes on from one operator to the next.  So whenever ``IDLE`` more
+    values have been computed in the process, those dictionaries that needed none of
+    them are emptied.  Keys of more than ``LONGEST`` characters aren't kept."""
+
+    IDLE, LONGEST = 50_000, 100
+    _every: list[Memo] = []
+    _computed = 0
 
     def __init__(self, make, limit: int = 500_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.used = make, limit, False
+        Memo._every.append(self)
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST:
+            return self.make(key)
         if len(self) >= self.limit:
             self.clear()
+        self.used = True
+        Memo._computed += 1
+        if Memo._computed % self.IDLE == 0:
+            for memo in Memo._every:
+                if not memo.used:
+                    memo.clear()
+                memo.used = False
         value = self[key] = self.make(key)
         return value
 
@@ -37,7 +55,7 @@ def _hash_word(run: str) -> bytes:
     return xxhash.xxh3_64_digest(word) if word else b""
 
 
-_HASHES = Memo(_hash_word)
+_HASHES = Memo(_hash_word, limit=200_000)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dinerflow.llm import decontamination, licences, near_duplicates, packing, pages, private_data, quality, syncmers, token_files, toxicity
 from dinerflow.llm.tokens import byte_tokens, tokenizer_file, word_tokens
+from dinerflow.llm.words import Memo
 
 # All texts, names and numbers in this module are made up for the tests.
 VOCABULARY = [a + b + c for a in "bdfgk" for b in "aeiou" for c in ("ra", "lin", "mo", "tes")]
@@ -145,6 +146,20 @@ def test_tokens_equal_the_library():
         assert [np.frombuffer(make(tokenizer_file(name)).encode(t), "<u4").tolist() for t in texts] == [e.ids for e in expected]
 
 
+def test_caches_of_earlier_operators_are_emptied():
+    earlier, words, pieces = Memo(len), Memo(len), Memo(str.upper)
+    assert earlier["early"] == 5
+    for i in range(Memo.IDLE):
+        assert (words[f"w{i}"], pieces[f"p{i}"]) == (len(str(i)) + 1, f"P{i}")
+    assert not earlier and earlier["early"] == 5
+    assert len(words) == len(pieces) == Memo.IDLE
+
+
+def test_caches_keep_no_long_runs():
+    cache, run = Memo(len), "=" * 10_000
+    assert cache[run] == 10_000 and not cache
+
+
 def test_packing(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     packed = packing.pack_documents(docs, path, length=256, keep_ids=True).cache()
